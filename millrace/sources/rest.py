@@ -19,7 +19,9 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-FETCH_SCHEMA = "character_id bigint, attempts int, http_status int, body string, error string"
+
+def fetch_schema(id_col: str) -> str:
+    return f"`{id_col}` bigint, attempts int, http_status int, body string, error string"
 
 # (status or None, body or None, error or None); None instead of the tuple: nothing more to ask.
 Response = tuple[int | None, str | None, str | None] | None
@@ -41,11 +43,11 @@ def http_fetch(base_url: str, id_col: str = "character_id", timeout: float = 10.
 
 
 def fetch_with_retries(requests: DataFrame, fetch: Fetch, id_col: str = "character_id",
-                       max_attempts: int = 5, final_statuses: tuple[int, ...] = (200, 404),
+                       max_attempts: int | None = 5, final_statuses: tuple[int, ...] = (200, 404),
                        backoff_seconds: float = 0.0, partitions: int | None = None) -> DataFrame:
     """Request every row of ``requests`` until a response has a final status, the attempts run
-    out, or ``fetch`` has nothing more to return. One row per request: id, attempts made and the
-    last response. ``partitions`` bounds the number of concurrent tasks (and so the request rate)."""
+    out, or ``fetch`` has nothing more to return (``max_attempts=None``: no limit). One row per
+    request: id, attempts made and the last response. ``partitions`` bounds the number of concurrent tasks (and so the request rate)."""
     src = requests.repartition(partitions) if partitions else requests
     final = set(final_statuses)
 
@@ -54,7 +56,7 @@ def fetch_with_retries(requests: DataFrame, fetch: Fetch, id_col: str = "charact
             out = []
             for request in pdf.to_dict("records"):
                 attempts, last = 0, (None, None, "not requested")
-                while attempts < max_attempts:
+                while max_attempts is None or attempts < max_attempts:
                     response = fetch(request, attempts + 1)
                     if response is None:
                         break
@@ -66,10 +68,10 @@ def fetch_with_retries(requests: DataFrame, fetch: Fetch, id_col: str = "charact
                         time.sleep(backoff_seconds * attempts)
                 status, body, error = last
                 out.append((int(request[id_col]), attempts, status, body, error))
-            yield pd.DataFrame(out, columns=["character_id", "attempts", "http_status", "body", "error"]).astype(
-                {"character_id": "int64", "attempts": "int32", "http_status": "Int32"})
+            yield pd.DataFrame(out, columns=[id_col, "attempts", "http_status", "body", "error"]).astype(
+                {id_col: "int64", "attempts": "int32", "http_status": "Int32"})
 
-    return src.mapInPandas(run, FETCH_SCHEMA)
+    return src.mapInPandas(run, fetch_schema(id_col))
 
 
 def fetch_to_table(requests: DataFrame, fetch: Fetch, dst: str, **options) -> DataFrame:

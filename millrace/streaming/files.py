@@ -44,17 +44,26 @@ def rate_limit(reader, max_files: int | None = None, max_bytes: int | str | None
     return reader
 
 
+def with_file_info(df: DataFrame) -> DataFrame:
+    """Add the source file's path and size (``file_path``, ``file_size``) to a file-source frame."""
+    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_size").alias("file_size"))
+
+
 def csv_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None,
-               max_bytes: int | str | None = None, multi_line: bool = True, check_header: bool = True) -> DataFrame:
+               max_bytes: int | str | None = None, multi_line: bool = True, check_header: bool = True,
+               with_file: bool = False) -> DataFrame:
     """Watch ``path`` for headered CSV files bound to a declared schema.
 
     With ``check_header`` a file whose header does not name the declared columns in order is
-    skipped as a whole rather than bound by position."""
+    skipped as a whole rather than bound by position. ``with_file`` adds ``file_path`` and
+    ``file_size``."""
     reader = (spark.readStream.format("csv").schema(schema).options(**CSV_DIALECT)
               .option("header", True).option("multiLine", multi_line))
     if check_header:
         reader = reader.option("enforceSchema", False).option("ignoreCorruptFiles", True)
-    return rate_limit(reader, max_files, max_bytes).load(path)
+    df = rate_limit(reader, max_files, max_bytes).load(path)
+    return with_file_info(df) if with_file else df
 
 
 def json_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None,
@@ -68,13 +77,12 @@ def json_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
 def text_stream(spark: SparkSession, path: str, max_files: int | None = None,
                 max_bytes: int | str | None = None, with_file: bool = False) -> DataFrame:
     """Watch ``path`` for text files; one row per line (line feeds end lines, a carriage return
-    before the line feed is dropped). ``with_file`` adds the source file path as ``file_path``."""
+    before the line feed is dropped). ``with_file`` adds ``file_path`` and ``file_size``."""
     reader = rate_limit(spark.readStream.format("text").option("lineSep", "\n"), max_files, max_bytes)
     df = reader.load(path)
-    cols = [drop_trailing_cr("value").alias("value")]
     if with_file:
-        cols.append(F.col("_metadata.file_path").alias("file_path"))
-    return df.select(*cols)
+        df = with_file_info(df)
+    return df.withColumn("value", drop_trailing_cr("value"))
 
 
 def _trigger(writer, processing_time: str | None):
