@@ -3,10 +3,14 @@
 Every check is exposed on its own and all of them fuse into one report row. The report needs at
 most three passes over the table whatever its width:
 
-1. one global aggregate: row count, per-column missing counts, non-NULL counts, minimum and
-   maximum (constant columns), text length (size), mean, sample deviation and NaN-free extremes of
-   numeric columns (outliers: a column has an outlier exactly when its minimum or maximum lies
-   beyond mean -/+ 3 deviations), NULL keys and allow-list violations;
+1. one global aggregate of fixed-width buffers only (so it runs as a code-generated hash
+   aggregate): row count, per-column missing counts, non-NULL counts, minimum and maximum
+   (constant columns; for text and other variable-width types the extremes of a 64-bit hash),
+   text length (size), mean, sample deviation and NaN-free extremes of numeric columns (outliers:
+   a column has an outlier exactly when its minimum or maximum lies beyond mean -/+ 3
+   deviations), NULL keys and allow-list violations. Columns whose hash extremes agree are only
+   candidates for being constant; their exact minimum and maximum are then compared in a pass
+   that reads just those columns (usually none);
 2. a grouped count on the primary key (repeated key values);
 3. a grouped count on whole rows (repeated rows).
 
@@ -27,7 +31,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import (
-    DoubleType, FloatType, IntegerType, LongType, MapType, TimestampNTZType, TimestampType,
+    BooleanType, ByteType, DateType, DoubleType, FloatType, IntegerType, LongType, MapType, ShortType,
+    TimestampNTZType, TimestampType,
 )
 
 # Types treated as numeric by the outlier check.
@@ -99,6 +104,15 @@ def missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+_FIXED_WIDTH = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DateType,
+                TimestampType, TimestampNTZType)
+
+
+def fixed_width(df: DataFrame, name: str) -> bool:
+    """Whether the column's values have a fixed width (their min/max fit a hash aggregate)."""
+    return isinstance(df.schema[name].dataType, _FIXED_WIDTH)
+
+
 def comparable(df: DataFrame, name: str) -> Column:
     """The column in a form that supports ordering and grouping (maps become sorted entries)."""
     c = col_of(name)
@@ -116,6 +130,14 @@ def text_bytes(df: DataFrame, name: str) -> Column:
     return F.octet_length(c.cast("string"))
 
 
+def _extreme_key(df: DataFrame, name: str) -> Column:
+    """The value itself for fixed-width types, else a 64-bit hash of it (NULL stays NULL)."""
+    c = col_of(name)
+    if fixed_width(df, name):
+        return c
+    return F.when(c.isNotNull(), F.xxhash64(comparable(df, name)))
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, OUTLIER_TYPES)]
 
@@ -137,8 +159,8 @@ def profile(df: DataFrame, rules: AuditRules | None = None) -> DataFrame:
         aggs += [
             F.count_if(missing(df, name)).alias(f"m{i}"),
             F.count(c).alias(f"nn{i}"),
-            F.min(comparable(df, name)).alias(f"lo{i}"),
-            F.max(comparable(df, name)).alias(f"hi{i}"),
+            F.min(_extreme_key(df, name)).alias(f"lo{i}"),
+            F.max(_extreme_key(df, name)).alias(f"hi{i}"),
             F.coalesce(F.sum(text_bytes(df, name)), F.lit(0)).cast("bigint").alias(f"b{i}"),
         ]
     for name in numeric_columns(df):
@@ -173,9 +195,31 @@ def _ratio(i: int) -> Column:
     return F.when(F.col("n") > 0, F.col(f"m{i}") / F.col("n")).otherwise(F.lit(0.0))
 
 
-def _constant(i: int) -> Column:
-    return (F.col("n") > 0) & ((F.col(f"nn{i}") == 0) |
-                               ((F.col(f"nn{i}") == F.col("n")) & (F.col(f"lo{i}") == F.col(f"hi{i}"))))
+def constant_names(df: DataFrame, profile_row) -> list[str]:
+    """Constant columns in table order, exact: all-NULL columns, and NULL-free columns whose
+    smallest and largest values are equal. Candidates found through hashes are confirmed by an
+    exact minimum/maximum over just those columns."""
+    n = profile_row["n"]
+    if not n:
+        return []
+    flags: dict[str, bool] = {}
+    verify = []
+    for i, name in enumerate(df.columns):
+        nn, lo, hi = profile_row[f"nn{i}"], profile_row[f"lo{i}"], profile_row[f"hi{i}"]
+        if nn == 0:
+            flags[name] = True
+        elif nn == n and lo == hi:
+            flags[name] = fixed_width(df, name)
+            if not fixed_width(df, name):
+                verify.append(name)
+        else:
+            flags[name] = False
+    if verify:
+        exact = df.agg(*[x for j, name in enumerate(verify)
+                         for x in (F.min(comparable(df, name)).alias(f"a{j}"), F.max(comparable(df, name)).alias(f"b{j}"))]).first()
+        for j, name in enumerate(verify):
+            flags[name] = exact[f"a{j}"] == exact[f"b{j}"]
+    return [name for name in df.columns if flags[name]]
 
 
 def _outlier_bounds(i: int) -> tuple[Column, Column, Column]:
@@ -274,11 +318,13 @@ def top_null_columns(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def constant_columns(df: DataFrame) -> DataFrame:
-    """Columns with exactly one distinct value, NULL being a value (all-NULL is constant)."""
-    p = profile(df)
-    entries = [F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                        _constant(i).alias("flag")) for i, name in enumerate(df.columns)]
-    return _explode(p, entries).where("flag").select("column_name", "ordinal")
+    """Columns with exactly one distinct value, NULL being a value (all-NULL is constant).
+
+    The profile row is computed here (one pass, plus an exact pass over candidate columns);
+    the result lists at most one row per column."""
+    names = constant_names(df, profile(df).first())
+    return df.sparkSession.createDataFrame([(c, df.columns.index(c) + 1) for c in names],
+                                           "column_name string, ordinal int")
 
 
 def outlier_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -406,7 +452,8 @@ def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str |
     ``as_of`` fixes the report time (ISO-8601 text); by default it is the current UTC time."""
     width = len(df.columns)
     numeric = numeric_columns(df)
-    p = profile(df, rules)
+    p = profile(df, rules).checkpoint(eager=True)
+    constants = constant_names(df, p.first())
     size = F.lit(0).cast("bigint")
     for i in range(width):
         size = size + F.col(f"b{i}")
@@ -417,7 +464,7 @@ def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str |
         F.col("null_pk"),
         _overall_ratio(width).alias("overall_null_ratio"),
         _top_names(df, top_k).alias("top_null_columns"),
-        _names([(name, _constant(i)) for i, name in enumerate(df.columns)]).alias("constant_columns"),
+        F.lit(", ".join(constants)).alias("constant_columns"),
         _names([(name, _has_outlier(df.columns.index(name))) for name in numeric]).alias("outlier_columns"),
         _names(unexpected).alias("unexpected_values_columns"),
         _priority_names(df, rules.priority_fields).alias("null_priority_fields"),

@@ -1,7 +1,7 @@
 """Stateful streaming operators: running counts kept in a keyed table, windowed event counts,
 and first-arrival de-duplication.
 
-Running counts use an update-mode aggregation: each micro-batch emits the absolute counts of the
+Running counts and first arrivals use an update-mode aggregation: each micro-batch emits the absolute counts of the
 keys it touched and ``foreachBatch`` merges them into a keyed table. Writing absolute values makes
 a replayed batch harmless, and the aggregation state lives in the checkpoint, so the counts
 survive a restart. State is never expired: every key ever seen keeps its count.
@@ -9,13 +9,8 @@ survive a restart. State is never expired: every key ever seen keeps its count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from millrace.sinks import keyed
 from millrace.streaming.files import _trigger
@@ -23,14 +18,18 @@ from millrace.streaming.files import _trigger
 
 def upsert_each_batch(counts: DataFrame, table: str, keys: list[str], checkpoint: str,
                       processing_time: str | None = None, buckets: int = 16) -> StreamingQuery:
-    """Start an update-mode query whose batches are merged into the keyed table at ``table``."""
+    """Start an update-mode query whose batches are merged into the keyed table at ``table``.
+
+    Each batch is first written to ``<checkpoint>_batches/batch_id=<id>`` (replaced when the
+    batch is replayed), so the stateful plan runs once per batch and the merge reads files."""
+    staging = checkpoint.rstrip("/") + "_batches"
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            if not rows.isEmpty():
-                keyed.merge(rows, table, keys, buckets=buckets)
-        finally:
-            rows.unpersist()
+        path = f"{staging}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        rows = batch.sparkSession.read.parquet(path)
+        if not rows.isEmpty():
+            keyed.merge(rows, table, keys, buckets=buckets)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge_batch))
@@ -56,22 +55,14 @@ def windowed_count(stream: DataFrame, time_col: str, key: Column, key_name: str,
 
 
 def first_arrival(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Keep the first row of every key across the whole stream (append output).
-
-    Per key the state remembers that the key was seen; within the first micro-batch holding it,
-    the row smallest by ``order`` (NULL last) is emitted. Later rows of the key emit nothing."""
-    schema: StructType = stream.schema
-
-    def first(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(order, na_position="last", kind="stable")
-        state.update((True,))
-        yield rows.head(1)
-
-    return stream.groupBy(key).applyInPandasWithState(
-        first, outputStructType=schema, stateStructType="seen boolean", outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+    """First row of every key over the whole stream, as an update-mode aggregate.
+
+    The state holds, per key, the row smallest by ``order`` (NULL last) among all rows seen so
+    far; when files land in ``order`` (arrival order) that is the key's first arrival. Each batch
+    emits the current row of the keys it touched, so merging its output into a keyed table
+    (``upsert_each_batch``) keeps one row per key, and a replayed batch writes the same rows.
+    The state of every key is kept, never expired."""
+    payload = [c for c in stream.columns if c != key]
+    rank = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))])
+    best = F.min_by(F.struct(*[F.col(c) for c in payload]), rank)
+    return stream.groupBy(key).agg(best.alias("__first")).select(key, *[F.col(f"__first.{c}") for c in payload])

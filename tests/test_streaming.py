@@ -88,10 +88,10 @@ def test_first_arrival_keeps_earliest_file(spark, tmp):
                                           ("e2", "click", "p", None, "f1")]))
     land(landing, "f2.json", events_json([("e1", "VIEW", "q", "2024-01-02T00:00:00", "f2"),
                                           ("e3", "refund", None, None, "f2")]))
-    stream = sf.json_stream(spark, landing, EVENT_SCHEMA_WITH_FILE)
-    sf.drain(sf.stream_to_parquet(first_arrival(stream, "event_id", ["src_file"]), out, os.path.join(tmp, "chk"),
-                                  partitions=None, processing_time=None))
-    got = sorted((r.event_id, r.event_type, r.src_file) for r in spark.read.parquet(out).collect())
+    stream = sf.json_stream(spark, landing, EVENT_SCHEMA_WITH_FILE, max_files=1)
+    sf.drain(upsert_each_batch(first_arrival(stream, "event_id", ["src_file"]), out, ["event_id"],
+                               os.path.join(tmp, "chk")))
+    got = sorted((r.event_id, r.event_type, r.src_file) for r in keyed.read(spark, out).collect())
     assert got == [("e1", "view", "f1"), ("e2", "click", "f1"), ("e3", "refund", "f2")]
 
 
