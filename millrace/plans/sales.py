@@ -88,3 +88,27 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PREVIEW_ROWS_SQL = "SELECT * FROM sales_records ORDER BY row_id LIMIT 10"
+
+
+def repartition_write(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
+    """Write sales_records as Parquet spread evenly over eight files at a new destination; a
+    second write to the same destination is refused and leaves it unchanged. Returns the
+    destination read back."""
+    from pyspark.errors import AnalysisException
+
+    from millrace.session import work_path
+    from millrace.sinks.files import repartition_write as spread
+
+    dst = dst or work_path(spark, "sales-spread")
+    df = read_table(spark, tables_dir, "sales_records")
+    spread(df, dst, 8)
+    try:
+        spread(df, dst, 8)
+    except AnalysisException:
+        pass
+    else:
+        raise RuntimeError(f"second write to existing {dst} was not refused")
+    return spark.read.parquet(dst)
+
+
+REPARTITION_WRITE_SQL = "SELECT * FROM sales_records"

@@ -44,6 +44,7 @@ CASES = [
     (sales.sales_invalid_dates, sales.SALES_INVALID_DATES_SQL),
     (sales.sales_monthly_by_region, sales.SALES_MONTHLY_BY_REGION_SQL),
     (sales.preview_rows, sales.PREVIEW_ROWS_SQL),
+    (sales.repartition_write, sales.REPARTITION_WRITE_SQL),
     (counts.first_field_key, counts.FIRST_FIELD_KEY_SQL),
     (counts.key_value_parse, counts.KEY_VALUE_PARSE_SQL),
     (counts.partial_count_merge, counts.PARTIAL_COUNT_MERGE_SQL),
