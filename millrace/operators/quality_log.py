@@ -14,12 +14,25 @@ def latest_per_table(log: DataFrame) -> DataFrame:
 
 
 def status_changes(log: DataFrame) -> DataFrame:
-    """Audits whose status differs from the previous audit of the same table (copies count once)."""
-    w = Window.partitionBy("table_name").orderBy("timestamp")
-    audits = log.select("table_name", "timestamp", "status").distinct()
-    with_prev = audits.withColumn("previous_status", F.lag("status").over(w)).withColumn("n", F.row_number().over(w))
-    changed = (F.col("n") > 1) & ~F.col("previous_status").eqNullSafe(F.col("status"))
-    return with_prev.where(changed).select("table_name", "timestamp", "previous_status", "status")
+    """Audits whose status differs from the previous audit of the same table (copies count once).
+
+    Two levels keep a much-audited table from landing in one task: the previous status is looked
+    up within each (table, day) window, and the first audit of a day takes the last status of the
+    table's latest earlier day, from a per-day summary (one row per table and day)."""
+    audits = log.select("table_name", "timestamp", "status").distinct() \
+        .withColumn("day", F.substring("timestamp", 1, 10))
+    within = Window.partitionBy("table_name", "day").orderBy("timestamp")
+    local = (audits.withColumn("prev_local", F.lag("status").over(within))
+             .withColumn("n", F.row_number().over(within)))
+    days = audits.groupBy("table_name", "day").agg(F.max_by("status", "timestamp").alias("last_status"))
+    across = Window.partitionBy("table_name").orderBy("day")
+    carried = days.select("table_name", "day", F.lag("last_status").over(across).alias("prev_day"),
+                          F.row_number().over(across).alias("day_no"))
+    joined = local.join(carried, ["table_name", "day"])
+    previous = F.when(F.col("n") == 1, F.col("prev_day")).otherwise(F.col("prev_local"))
+    first_audit = (F.col("n") == 1) & (F.col("day_no") == 1)
+    return (joined.where(~first_audit & ~previous.eqNullSafe(F.col("status")))
+            .select("table_name", "timestamp", previous.alias("previous_status"), "status"))
 
 
 def monthly_summary(log: DataFrame) -> DataFrame:
