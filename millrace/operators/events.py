@@ -56,3 +56,17 @@ def lateness_by_file(events: DataFrame) -> DataFrame:
     return (events.groupBy("src_file")
             .agg(F.min(file_date()).alias("file_date"), F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(late >= 1).alias("n_late"), F.max(late).cast("int").alias("max_lateness_days")))
+
+
+def resends_by_file(events: DataFrame) -> DataFrame:
+    """Per landing file: rows, rows whose event id first arrived in an earlier file, and how many
+    of those repeat the first arrival exactly (a resend) rather than reuse the id for another event."""
+    first = first_arrivals(events).select(
+        "event_id", F.col("src_file").alias("first_file"),
+        F.struct("event_type", "product_id", "timestamp").alias("first_values"))
+    joined = events.join(first, "event_id")
+    repeat = F.col("src_file") > F.col("first_file")
+    same = F.struct("event_type", "product_id", "timestamp").eqNullSafe(F.col("first_values"))
+    return (joined.groupBy("src_file")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(repeat).alias("n_repeated_ids"),
+                 F.count_if(repeat & same).alias("n_resends"), F.count_if(repeat & ~same).alias("n_reused_ids")))

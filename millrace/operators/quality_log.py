@@ -13,26 +13,46 @@ def latest_per_table(log: DataFrame) -> DataFrame:
     return log.groupBy("table_name").agg(best.alias("r")).select("table_name", *[F.col(f"r.{c}") for c in ["timestamp", *others]])
 
 
-def status_changes(log: DataFrame) -> DataFrame:
-    """Audits whose status differs from the previous audit of the same table (copies count once).
+def with_previous(log: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct audits ``(table_name, timestamp, *columns)`` with ``prev_<column>`` taken from the
+    table's previous audit (NULL for its first audit) and ``is_first``.
 
-    Two levels keep a much-audited table from landing in one task: the previous status is looked
-    up within each (table, day) window, and the first audit of a day takes the last status of the
-    table's latest earlier day, from a per-day summary (one row per table and day)."""
-    audits = log.select("table_name", "timestamp", "status").distinct() \
-        .withColumn("day", F.substring("timestamp", 1, 10))
+    Two levels keep a much-audited table from landing in one task: the previous audit is looked
+    up within each (table, day) window, and the first audit of a day takes the values of the last
+    audit of the table's latest earlier day, from a per-day summary (one row per table and day)."""
+    audits = (log.select("table_name", "timestamp", *columns).dropDuplicates(["table_name", "timestamp"])
+              .withColumn("day", F.substring("timestamp", 1, 10)))
     within = Window.partitionBy("table_name", "day").orderBy("timestamp")
-    local = (audits.withColumn("prev_local", F.lag("status").over(within))
-             .withColumn("n", F.row_number().over(within)))
-    days = audits.groupBy("table_name", "day").agg(F.max_by("status", "timestamp").alias("last_status"))
+    local = audits.withColumn("n", F.row_number().over(within))
+    for c in columns:
+        local = local.withColumn(f"local_{c}", F.lag(c).over(within))
+    last = F.max_by(F.struct(*columns), F.col("timestamp"))
+    days = audits.groupBy("table_name", "day").agg(last.alias("last"))
     across = Window.partitionBy("table_name").orderBy("day")
-    carried = days.select("table_name", "day", F.lag("last_status").over(across).alias("prev_day"),
+    carried = days.select("table_name", "day", F.lag("last").over(across).alias("prev_day"),
                           F.row_number().over(across).alias("day_no"))
     joined = local.join(carried, ["table_name", "day"])
-    previous = F.when(F.col("n") == 1, F.col("prev_day")).otherwise(F.col("prev_local"))
-    first_audit = (F.col("n") == 1) & (F.col("day_no") == 1)
-    return (joined.where(~first_audit & ~previous.eqNullSafe(F.col("status")))
-            .select("table_name", "timestamp", previous.alias("previous_status"), "status"))
+    prev = {f"prev_{c}": F.when(F.col("n") == 1, F.col(f"prev_day.{c}")).otherwise(F.col(f"local_{c}"))
+            for c in columns}
+    return joined.select("table_name", "timestamp", *columns, *[v.alias(k) for k, v in prev.items()],
+                         ((F.col("n") == 1) & (F.col("day_no") == 1)).alias("is_first"))
+
+
+def status_changes(log: DataFrame) -> DataFrame:
+    """Audits whose status differs from the previous audit of the same table (copies count once)."""
+    audits = with_previous(log, ["status"])
+    return (audits.where(~F.col("is_first") & ~F.col("prev_status").eqNullSafe(F.col("status")))
+            .select("table_name", "timestamp", F.col("prev_status").alias("previous_status"), "status"))
+
+
+def row_drops(log: DataFrame, max_kept: float = 0.5) -> DataFrame:
+    """Audits whose row count fell below ``max_kept`` times the previous audit's count, the usual
+    sign of a partial load."""
+    audits = with_previous(log, ["total_rows"])
+    dropped = ~F.col("is_first") & (F.col("total_rows") < F.col("prev_total_rows") * F.lit(max_kept))
+    return (audits.where(dropped)
+            .select("table_name", "timestamp", F.col("prev_total_rows").alias("previous_rows"), "total_rows",
+                    F.round(F.col("total_rows") / F.col("prev_total_rows"), 4).alias("kept_ratio")))
 
 
 def monthly_summary(log: DataFrame) -> DataFrame:

@@ -48,3 +48,22 @@ SELECT src_file, MIN(file_date) AS file_date, COUNT(*) AS n_rows,
        CAST(MAX(file_date - event_date) AS INTEGER) AS max_lateness_days
 FROM e GROUP BY src_file
 """
+
+
+def product_events_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: rows, repeated event ids, exact resends and ids reused for other events."""
+    return events.resends_by_file(read_table(spark, tables_dir, "product_events"))
+
+
+PRODUCT_EVENTS_RESENDS_SQL = f"""
+WITH f AS ({PRODUCT_EVENTS_DEDUPE_SQL})
+SELECT e.src_file, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE e.src_file > f.src_file) AS n_repeated_ids,
+       COUNT(*) FILTER (WHERE e.src_file > f.src_file AND e.event_type IS NOT DISTINCT FROM f.event_type
+                        AND e.product_id IS NOT DISTINCT FROM f.product_id
+                        AND e."timestamp" IS NOT DISTINCT FROM f."timestamp") AS n_resends,
+       COUNT(*) FILTER (WHERE e.src_file > f.src_file AND NOT (e.event_type IS NOT DISTINCT FROM f.event_type
+                        AND e.product_id IS NOT DISTINCT FROM f.product_id
+                        AND e."timestamp" IS NOT DISTINCT FROM f."timestamp")) AS n_reused_ids
+FROM product_events e JOIN f USING (event_id) GROUP BY e.src_file
+"""

@@ -45,3 +45,18 @@ SELECT table_name, substr("timestamp", 1, 7) AS month, COUNT(*) AS n_audits,
        AVG(null_percentage_total) AS avg_null_percentage, MAX(duplicate_rows) AS max_duplicate_rows
 FROM (SELECT DISTINCT * FROM quality_log) GROUP BY 1, 2
 """
+
+
+def quality_log_row_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audits whose row count fell below half of the table's previous audit."""
+    return quality_log.row_drops(read_table(spark, tables_dir, "quality_log"), 0.5)
+
+
+QUALITY_LOG_ROW_DROPS_SQL = """
+SELECT table_name, "timestamp", previous_rows, total_rows, ROUND(total_rows / previous_rows, 4) AS kept_ratio FROM (
+  SELECT table_name, "timestamp", total_rows,
+         lag(total_rows) OVER (PARTITION BY table_name ORDER BY "timestamp") AS previous_rows,
+         row_number() OVER (PARTITION BY table_name ORDER BY "timestamp") AS n
+  FROM (SELECT DISTINCT ON (table_name, "timestamp") table_name, "timestamp", total_rows FROM quality_log))
+WHERE n > 1 AND total_rows < previous_rows * 0.5
+"""

@@ -24,11 +24,13 @@ CASES = [
     (quality_log.quality_log_latest, quality_log.QUALITY_LOG_LATEST_SQL),
     (quality_log.quality_log_status_changes, quality_log.QUALITY_LOG_STATUS_CHANGES_SQL),
     (quality_log.quality_log_monthly, quality_log.QUALITY_LOG_MONTHLY_SQL),
+    (quality_log.quality_log_row_drops, quality_log.QUALITY_LOG_ROW_DROPS_SQL),
     (characters.character_fetch_failures, characters.CHARACTER_FETCH_FAILURES_SQL),
     (characters.character_latest_profile, characters.CHARACTER_LATEST_PROFILE_SQL),
     (events.product_events_dedupe, events.PRODUCT_EVENTS_DEDUPE_SQL),
     (events.product_event_funnel, events.PRODUCT_EVENT_FUNNEL_SQL),
     (events.product_events_lateness, events.PRODUCT_EVENTS_LATENESS_SQL),
+    (events.product_events_resends, events.PRODUCT_EVENTS_RESENDS_SQL),
     (releases.releases_by_country_year, releases.RELEASES_BY_COUNTRY_YEAR_SQL),
     (releases.releases_per_label, releases.RELEASES_PER_LABEL_SQL),
     (releases.releases_genre_style_counts, releases.RELEASES_GENRE_STYLE_COUNTS_SQL),
