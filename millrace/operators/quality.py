@@ -289,9 +289,10 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
     return grouped.agg(F.count_if(F.col("rows") > 1).alias("duplicate_rows"))
 
 
-def _explode(one_row: DataFrame, entries: list[Column]) -> DataFrame:
+def _explode(one_row: DataFrame, entries: list[Column], empty_schema: str) -> DataFrame:
+    """One output row per entry struct of a one-row frame (``empty_schema`` when there are none)."""
     if not entries:
-        return one_row.select(F.explode(F.array(F.struct(F.lit(None).alias("none")))).alias("e")).where("false")
+        return one_row.sparkSession.createDataFrame([], empty_schema)
     return one_row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
@@ -299,7 +300,8 @@ def column_null_ratios(df: DataFrame) -> DataFrame:
     """column_name, ordinal (1-based), null_ratio: missing rows / rows, 0 for an empty table."""
     p = profile(df)
     return _explode(p, [F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
-                                 _ratio(i).alias("null_ratio")) for i, name in enumerate(df.columns)])
+                                 _ratio(i).alias("null_ratio")) for i, name in enumerate(df.columns)],
+                    "column_name string, ordinal int, null_ratio double")
 
 
 def overall_null_ratio(df: DataFrame) -> DataFrame:
@@ -333,7 +335,7 @@ def outlier_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     p = profile(df)
     entries = [F.struct(F.lit(name).alias("column_name"), F.lit(df.columns.index(name) + 1).alias("ordinal"),
                         _has_outlier(df.columns.index(name)).alias("flag")) for name in cols]
-    return _explode(p, entries).where("flag").select("column_name", "ordinal")
+    return _explode(p, entries, "column_name string, ordinal int, flag boolean").where("flag").select("column_name", "ordinal")
 
 
 def outlier_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -350,15 +352,15 @@ def outlier_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         tested, lo, hi = _outlier_bounds(i)
         v = _clean_numeric(df, name)
         counts.append(F.count_if(tested & ((v > hi) | (v < lo))).alias(f"o{i}"))
+    empty = "column_name string, n bigint, mean double, stddev double, n_outliers bigint, flagged boolean"
     if not cols:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, n bigint, mean double, stddev double, n_outliers bigint, flagged boolean")
+        return df.sparkSession.createDataFrame([], empty)
     joined = df.crossJoin(F.broadcast(stats)).agg(*counts).crossJoin(F.broadcast(stats))
     entries = [F.struct(F.lit(name).alias("column_name"), F.col(f"vc{i}").alias("n"),
                         F.col(f"avg{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
                         F.col(f"o{i}").alias("n_outliers"), (F.col(f"o{i}") > 0).alias("flagged"))
                for name, i in zip(cols, idx)]
-    return _explode(joined, entries)
+    return _explode(joined, entries, empty)
 
 
 def schema_mismatch(df: DataFrame, expected: list[tuple[str, str]]) -> DataFrame:
@@ -390,9 +392,7 @@ def unexpected_value_columns(df: DataFrame, allowed: list[tuple[str, list[str]]]
     entries = [F.struct(F.lit(name).alias("column_name"), F.lit(j + 1).alias("position"),
                         F.col(f"u{j}").alias("n_unexpected"))
                for j, (name, _) in enumerate(allowed) if name in df.columns]
-    if not entries:
-        return df.sparkSession.createDataFrame([], "column_name string, position int, n_unexpected bigint")
-    return _explode(p, entries).where(F.col("n_unexpected") > 0)
+    return _explode(p, entries, "column_name string, position int, n_unexpected bigint").where(F.col("n_unexpected") > 0)
 
 
 def size_estimate(df: DataFrame) -> DataFrame:
@@ -410,9 +410,7 @@ def priority_null_fields(df: DataFrame, fields: list[str]) -> DataFrame:
     entries = [F.struct(F.lit(name).alias("field"), F.lit(pos + 1).alias("position"),
                         (F.col(f"m{df.columns.index(name)}") > 0).alias("flag"))
                for pos, name in enumerate(fields) if name in df.columns]
-    if not entries:
-        return df.sparkSession.createDataFrame([], "field string, position int")
-    return _explode(p, entries).where("flag").select("field", "position")
+    return _explode(p, entries, "field string, position int, flag boolean").where("flag").select("field", "position")
 
 
 def _priority_names(df: DataFrame, fields: list[str]) -> Column:
@@ -438,13 +436,6 @@ def _status_expr(max_null_ratio: float) -> Column:
     return F.when(warn, "WARNING").otherwise("OK")
 
 
-REPORT_COLUMNS = [
-    "table_name", "timestamp", "total_rows", "total_columns", "duplicate_pk_count", "null_pk_count",
-    "null_percentage_total", "top_null_columns", "constant_columns", "outlier_columns", "duplicate_rows",
-    "unexpected_values_columns", "null_priority_fields", "schema_mismatch", "size_mb_estimate", "status",
-]
-
-
 def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str | None = None,
                  top_k: int = 5) -> DataFrame:
     """The full audit as one 16-field row, in three passes over ``df`` (see the module docstring).
