@@ -59,9 +59,20 @@ def rules_from_table(rules_df: DataFrame, table_name: str) -> AuditRules:
 
     The rules are configuration that shapes the plan (which columns get which check), so they are
     brought to the driver; they are a handful of rows per table."""
-    rows = (rules_df.where(F.col("table_name") == table_name)
-            .select("rule_id", "rule_type", "column_name", "rule_value")
+    return rules_by_table(rules_df.where(F.col("table_name") == table_name)).get(table_name, AuditRules())
+
+
+def rules_by_table(rules_df: DataFrame) -> dict[str, AuditRules]:
+    """Every table's audit settings from a rules table, read in one pass."""
+    rows = (rules_df.select("rule_id", "table_name", "rule_type", "column_name", "rule_value")
             .orderBy("rule_id").collect())
+    by_table: dict[str, list] = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    return {name: _rules_from_rows(table_rows) for name, table_rows in by_table.items()}
+
+
+def _rules_from_rows(rows) -> AuditRules:
     rules = AuditRules()
     allowed: dict[str, list[str]] = {}
     for r in rows:

@@ -6,6 +6,9 @@ maximum null ratio, expected types, allow-lists and priority fields, in rule ord
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators import quality
@@ -240,9 +243,11 @@ FROM d, n, o, p
 """
 
 
-def audit_table(spark: SparkSession, tables_dir: str, table: str, as_of: str | None = AS_OF) -> DataFrame:
+def audit_table(spark: SparkSession, tables_dir: str, table: str, as_of: str | None = AS_OF,
+                rules: quality.AuditRules | None = None) -> DataFrame:
     """The 16-field audit report of one table under its rules."""
-    return quality.audit_report(read_table(spark, tables_dir, table), table, _rules(spark, tables_dir, table), as_of)
+    rules = rules if rules is not None else _rules(spark, tables_dir, table)
+    return quality.audit_report(read_table(spark, tables_dir, table), table, rules, as_of)
 
 
 def table_quality_audit(spark: SparkSession, tables_dir: str, log_path: str | None = None,
@@ -257,21 +262,24 @@ def table_quality_audit(spark: SparkSession, tables_dir: str, log_path: str | No
 
 
 def audit_all_tables(spark: SparkSession, tables_dir: str, log_path: str | None = None,
-                     as_of: str | None = AS_OF) -> DataFrame:
+                     as_of: str | None = AS_OF, parallelism: int = 4) -> DataFrame:
     """Audit every table named in the rules and append one report row per table to the log.
 
-    All reports are computed (and checkpointed) before anything is appended."""
-    names = [r.table_name for r in read_table(spark, tables_dir, "audit_rules")
-             .select("table_name").distinct().orderBy("table_name").collect()]
-    reports = None
-    for name in names:
-        one = audit_table(spark, tables_dir, name, as_of)
-        reports = one if reports is None else reports.unionByName(one)
-    if reports is None:
+    The tables are audited as concurrent Spark jobs (``parallelism`` at a time), each report
+    checkpointed; nothing is appended until every report exists, then all rows go in one append."""
+    all_rules = quality.rules_by_table(read_table(spark, tables_dir, "audit_rules"))
+    if not all_rules:
         return spark.createDataFrame([], audit_log.AUDIT_LOG_SCHEMA)
-    reports = audit_log.conform(reports).checkpoint(eager=True)
-    audit_log.append_reports(reports, log_path or work_path(spark, "audit-log"))
-    return reports
+
+    def audit(name: str) -> DataFrame:
+        report = audit_table(spark, tables_dir, name, as_of, all_rules[name])
+        return audit_log.conform(report).checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(all_rules)))) as pool:
+        reports = list(pool.map(audit, sorted(all_rules)))
+    combined = reduce(DataFrame.unionByName, reports)
+    audit_log.append_reports(combined, log_path or work_path(spark, "audit-log"))
+    return combined
 
 
 def audit_log_append(report: DataFrame, log_path: str) -> DataFrame:
