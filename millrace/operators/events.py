@@ -49,10 +49,15 @@ def file_date(col: str = "src_file") -> Column:
     return F.to_date(F.regexp_extract(F.col(col), "([0-9]{8})", 1), "yyyyMMdd")
 
 
+def utc_date(col: str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def lateness_by_file(events: DataFrame) -> DataFrame:
     """Per landing file: its date, rows, rows landing a day or more after they happened, and the
     greatest lateness in days (file date minus the UTC event date)."""
-    late = F.datediff(file_date(), F.to_date("timestamp"))
+    late = F.datediff(file_date(), utc_date("timestamp"))
     return (events.groupBy("src_file")
             .agg(F.min(file_date()).alias("file_date"), F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(late >= 1).alias("n_late"), F.max(late).cast("int").alias("max_lateness_days")))

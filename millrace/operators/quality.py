@@ -27,6 +27,7 @@ Semantics that the checks share:
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -451,7 +452,8 @@ def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str |
                  top_k: int = 5) -> DataFrame:
     """The full audit as one 16-field row, in three passes over ``df`` (see the module docstring).
 
-    ``as_of`` fixes the report time (ISO-8601 text); by default it is the current UTC time."""
+    ``as_of`` fixes the report time (ISO-8601 text); by default it is the current UTC time,
+    taken when the report is built."""
     width = len(df.columns)
     numeric = numeric_columns(df)
     p = profile(df, rules).checkpoint(eager=True)
@@ -474,7 +476,9 @@ def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str |
     )
     dup_keys = duplicate_key_count(df, rules.primary_key)
     dup_rows = duplicate_row_count(df)
-    ts = F.lit(as_of) if as_of is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    if as_of is None:
+        as_of = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")
+    ts = F.lit(as_of)
     out = F.broadcast(metrics).crossJoin(F.broadcast(dup_keys)).crossJoin(F.broadcast(dup_rows))
     return out.select(
         F.lit(table_name).alias("table_name"),
