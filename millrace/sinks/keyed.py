@@ -59,9 +59,12 @@ def merge(batch: DataFrame, path: str, keys: list[str], order: list[Column] | No
     if not path_exists(spark, path):
         create(batch, path, keys, order, buckets)
         return
-    existing = spark.read.parquet(path)
-    touched = incoming.select(BUCKET).distinct()
-    current = existing.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
+    # The touched bucket ids (at most ``buckets`` integers) become a partition filter, so only
+    # those folders are listed and read.
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
     tie = F.lit(1 if batch_wins_ties else 0)
     both = (current.withColumn(_PRIORITY, F.lit(1) - tie)
             .unionByName(incoming.withColumn(_PRIORITY, tie)))

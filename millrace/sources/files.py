@@ -99,8 +99,8 @@ def json_document_scan(spark: SparkSession, path: str, schema: StructType | None
     return reader.json(path)
 
 
-# JSON timestamps: ISO-8601 without zone, fraction up to microseconds, read in UTC.
-ISO_LOCAL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+# JSON timestamps: ISO-8601 without zone, a fraction of 0 to 6 digits, read in UTC.
+ISO_LOCAL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"
 
 
 def json_lines_scan(spark: SparkSession, path: str, schema: StructType,

@@ -37,3 +37,15 @@ def test_merge_into_missing_table_creates_it(spark, tmp):
     path = os.path.join(tmp, "new")
     keyed.merge(spark.createDataFrame([("a", 1)], "k string, v int"), path, ["k"])
     assert [tuple(r) for r in keyed.read(spark, path).collect()] == [("a", 1)]
+
+
+def test_merge_reads_only_touched_buckets(spark, tmp):
+    path = os.path.join(tmp, "big")
+    keyed.create(spark.range(2000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v")),
+                 path, ["k"], buckets=32)
+    before = {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith(keyed.BUCKET)}
+    keyed.merge(spark.createDataFrame([("7", -1)], "k string, v bigint"), path, ["k"], buckets=32)
+    after = {p: os.path.getmtime(os.path.join(path, p)) for p in os.listdir(path) if p.startswith(keyed.BUCKET)}
+    assert sum(before[p] != after[p] for p in before) == 1
+    got = {r.k: r.v for r in keyed.read(spark, path).collect()}
+    assert len(got) == 2000 and got["7"] == -1

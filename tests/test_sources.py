@@ -62,8 +62,11 @@ def test_json_lines_keep_microseconds(spark, tmp):
     os.makedirs(src)
     write(os.path.join(src, "e.json"), '{"event_id":"e1","event_type":null,"product_id":"p","timestamp":"2024-01-01T05:06:05.444405"}\n')
     from millrace.operators.events import EVENT_SCHEMA
-    r = files.json_lines_scan(spark, src, EVENT_SCHEMA).collect()[0]
-    assert r.timestamp.microsecond == 444405 and r.event_type is None
+    write(os.path.join(src, "f.json"), '{"event_id":"e2","timestamp":"2024-01-01T05:06:05.44"}\n'
+                                       '{"event_id":"e3","timestamp":"2024-01-01T05:06:05"}\n')
+    got = {r.event_id: r for r in files.json_lines_scan(spark, src, EVENT_SCHEMA).collect()}
+    assert got["e1"].timestamp.microsecond == 444405 and got["e1"].event_type is None
+    assert got["e2"].timestamp.microsecond == 440000 and got["e3"].timestamp.second == 5
 
 
 def test_text_lines_split_on_line_feed_only(spark, tmp):
