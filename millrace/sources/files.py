@@ -69,15 +69,18 @@ def check_csv_headers(spark: SparkSession, path: str, columns: list[str],
     """Per file: its header, whether it names ``columns`` in order, and its record count.
 
     One pass: the files are read without a header, positionally, and the first record of each
-    file (the smallest row id within the file's task) is its header. Columns: ``file_path``,
-    ``header_ok``, ``header`` (array of names) and ``n_records`` (records after the header)."""
+    file is its header: the record of the split starting at offset 0 with the smallest row id
+    (row ids grow in read order within a task). Columns: ``file_path``, ``header_ok``, ``header``
+    (array of names) and ``n_records`` (records after the header)."""
     width = len(columns)
     raw = (spark.read.options(**CSV_DIALECT).option("header", False).option("multiLine", multi_line)
            .schema(string_schema([f"_c{i}" for i in range(width)])).csv(path)
            .select("*", F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("row_no")))
     record = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    per_file = raw.groupBy("file_path").agg(F.min_by(record, F.col("row_no")).alias("header"),
+    first = F.struct("split_start", "row_no")
+    per_file = raw.groupBy("file_path").agg(F.min_by(record, first).alias("header"),
                                              (F.count(F.lit(1)) - 1).alias("n_records"))
     expected = F.array(*[F.lit(c) for c in columns])
     return per_file.select("file_path", F.coalesce(F.col("header") == expected, F.lit(False)).alias("header_ok"),

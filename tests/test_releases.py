@@ -110,3 +110,16 @@ def test_artist_links_skip_placeholder_and_link_through_releases(spark):
     comp = connected_components(links.select(F.col("artist").alias("node")),
                                 links.select(F.col("artist").alias("src"), F.col("hub").alias("dst")))
     assert {r.node: r.component for r in comp.collect()} == {3: 3, 5: 3, 12: 3, 40: 40}
+
+
+def test_column_examples_smallest_value_empty_first(spark):
+    df = spark.createDataFrame([("b", None, "zeta"), ("", None, "alpha"), ("a", None, "x" * 50_000)],
+                               "p string, q string, r string")
+    got = {r.column_name: (r.ordinal, r.example) for r in releases.column_examples(df).collect()}
+    assert got == {"p": (1, ""), "q": (2, None), "r": (3, "alpha")}
+
+
+def test_reconcile_reports_a_mismatch_as_data(spark):
+    from millrace.plans.loading import reconcile_counts
+    r = reconcile_counts(spark.range(5), spark.range(4)).collect()[0]
+    assert (r.source_rows, r.destination_rows, r.matches) == (5, 4, False)

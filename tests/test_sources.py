@@ -41,6 +41,20 @@ def test_header_check_rejects_reordered_files(spark, tmp):
     assert sorted(r.id for r in loaded.collect()) == ["1", "2"]
 
 
+def test_header_check_on_split_files(spark, tmp):
+    src = os.path.join(tmp, "big")
+    os.makedirs(src)
+    write(os.path.join(src, "a.csv"), "id,a\n" + "".join(f"{i},{'x' * 50}\n" for i in range(4000)))
+    write(os.path.join(src, "b.csv"), "a,id\n" + "".join(f"{'y' * 50},{i}\n" for i in range(100)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        report = {os.path.basename(r.file_path): (r.header_ok, r.n_records)
+                  for r in files.check_csv_headers(spark, src, ["id", "a"], multi_line=False).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert report == {"a.csv": (True, 4000), "b.csv": (False, 100)}
+
+
 def test_inferred_csv_widens_integers(spark, tmp):
     src = os.path.join(tmp, "s.csv")
     write(src, 'n,x,s\n1,1.5,"a"\n2,NaN,"b"\n')
