@@ -1,0 +1,77 @@
+"""Exact whole-row duplicate handling that shuffles fingerprints instead of rows.
+
+Equal rows have equal 128-bit fingerprints (two 64-bit hashes over the values and their NULL
+positions, with -0.0 folded into 0.0 so that hashing agrees with Spark's grouping). So only rows
+whose fingerprint occurs more than once can be duplicates:
+
+1. count fingerprints per value (16 bytes per row shuffled, combined map-side);
+2. if the repeated fingerprints number at most ``max_broadcast``, broadcast them: rows with a
+   unique fingerprint pass through without any shuffle and only candidate rows are grouped
+   exactly on all columns; beyond that bound, group all rows exactly.
+
+Either way the result is exact: the fingerprint only decides which rows need the exact check.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from millrace.operators.quality import col_of, comparable
+
+FP1, FP2 = "__fp1", "__fp2"
+# Repeated fingerprints broadcast at most (two longs each, about 32 MB at this bound).
+MAX_BROADCAST = 2_000_000
+
+
+def _hash_inputs(df: DataFrame) -> list[Column]:
+    values = []
+    for name in df.columns:
+        c = comparable(df, name)
+        if isinstance(df.schema[name].dataType, (FloatType, DoubleType)):
+            c = F.when(c == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(c)
+        values.append(c)
+    nulls = F.array(*[col_of(name).isNull() for name in df.columns])
+    return [nulls, *values]
+
+
+def with_fingerprint(df: DataFrame) -> DataFrame:
+    inputs = _hash_inputs(df)
+    return df.withColumns({FP1: F.xxhash64(F.lit(0), *inputs), FP2: F.xxhash64(F.lit(1), *inputs)})
+
+
+def repeated_fingerprints(df: DataFrame) -> DataFrame:
+    """Fingerprints held by two or more rows, materialised in the shared checkpoint folder."""
+    fp = with_fingerprint(df).select(FP1, FP2)
+    return fp.groupBy(FP1, FP2).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(FP1, FP2).checkpoint(eager=True)
+
+
+def _exact_groups(df: DataFrame) -> DataFrame:
+    return (df.groupBy(*[comparable(df, c).alias(f"c{i}") for i, c in enumerate(df.columns)])
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def duplicate_row_count(df: DataFrame, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
+    """One row, ``duplicate_rows``: distinct whole rows present two or more times."""
+    candidates = repeated_fingerprints(df)
+    n = candidates.count()
+    if n == 0:
+        return df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("duplicate_rows"))
+    rows = df
+    if n <= max_broadcast:
+        rows = with_fingerprint(df).join(F.broadcast(candidates), [FP1, FP2], "left_semi").drop(FP1, FP2)
+    return _exact_groups(rows).agg(F.count_if(F.col("rows") > 1).alias("duplicate_rows"))
+
+
+def exact_distinct(df: DataFrame, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
+    """``df`` without repeated rows (NULL equals NULL); only rows that may repeat are shuffled."""
+    candidates = repeated_fingerprints(df)
+    n = candidates.count()
+    if n == 0:
+        return df
+    if n > max_broadcast:
+        return df.dropDuplicates()
+    tagged = with_fingerprint(df)
+    unique = tagged.join(F.broadcast(candidates), [FP1, FP2], "left_anti").drop(FP1, FP2)
+    repeated = tagged.join(F.broadcast(candidates), [FP1, FP2], "left_semi").drop(FP1, FP2).dropDuplicates()
+    return unique.unionByName(repeated)

@@ -12,9 +12,10 @@ most three passes over the table whatever its width:
    candidates for being constant; their exact minimum and maximum are then compared in a pass
    that reads just those columns (usually none);
 2. a grouped count on the primary key (repeated key values);
-3. a grouped count on whole rows (repeated rows).
+3. a grouped count of 128-bit row fingerprints, then an exact count over only the rows whose
+   fingerprint repeats (repeated rows; see ``operators.duplicates``).
 
-Both grouped counts aggregate map-side before their shuffle, so one key or one row that makes up
+The grouped counts aggregate map-side before their shuffle, so one key or one row that makes up
 a large share of the table collapses before it reaches a single task.
 
 Semantics that the checks share:
@@ -295,10 +296,10 @@ def null_key_count(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Number of distinct whole rows present two or more times."""
-    grouped = (df.groupBy(*[comparable(df, c).alias(f"c{i}") for i, c in enumerate(df.columns)])
-               .agg(F.count(F.lit(1)).alias("rows")))
-    return grouped.agg(F.count_if(F.col("rows") > 1).alias("duplicate_rows"))
+    """Number of distinct whole rows present two or more times (fingerprints first, see
+    ``operators.duplicates``)."""
+    from millrace.operators.duplicates import duplicate_row_count as count_repeats
+    return count_repeats(df)
 
 
 def _explode(one_row: DataFrame, entries: list[Column], empty_schema: str) -> DataFrame:

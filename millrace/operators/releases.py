@@ -128,8 +128,10 @@ def master_main_check(df: DataFrame) -> DataFrame:
 
 
 def dedupe(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows (NULL equals NULL, text compared exactly)."""
-    return df.dropDuplicates()
+    """Drop exact repeated rows (NULL equals NULL, text compared exactly); only rows whose
+    fingerprint repeats are shuffled (``operators.duplicates``)."""
+    from millrace.operators.duplicates import exact_distinct
+    return exact_distinct(df)
 
 
 def quarantine_reason(df: DataFrame) -> Column:
