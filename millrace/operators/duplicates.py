@@ -1,10 +1,11 @@
 """Exact whole-row duplicate handling that shuffles fingerprints instead of rows.
 
-Equal rows have equal 128-bit fingerprints (two 64-bit hashes over the values and their NULL
-positions, with -0.0 folded into 0.0 so that hashing agrees with Spark's grouping). So only rows
-whose fingerprint occurs more than once can be duplicates:
+Equal rows have equal fingerprints (a 64-bit hash of the values plus their NULL positions packed
+into 64-bit masks, with -0.0 folded into 0.0 so that hashing agrees with Spark's grouping). So only
+rows whose fingerprint occurs more than once can be duplicates; a hash collision merely adds a
+candidate, which the exact step sorts out.
 
-1. count fingerprints per value (16 bytes per row shuffled, combined map-side);
+1. count fingerprints per value (a few bytes per row shuffled, combined map-side);
 2. if the repeated fingerprints number at most ``max_broadcast``, broadcast them: rows with a
    unique fingerprint pass through without any shuffle and only candidate rows are grouped
    exactly on all columns; beyond that bound, group all rows exactly.
@@ -19,31 +20,41 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from millrace.operators.quality import col_of, comparable
 
-FP1, FP2 = "__fp1", "__fp2"
-# Repeated fingerprints broadcast at most (two longs each, about 32 MB at this bound).
+FP = "__fp"
+# Repeated fingerprints broadcast at most (a hash and one mask per 63 columns each, tens of MB).
 MAX_BROADCAST = 2_000_000
 
 
-def _hash_inputs(df: DataFrame) -> list[Column]:
+def _null_masks(df: DataFrame) -> list[Column]:
+    """NULL positions as bit masks, 63 columns per long."""
+    masks = []
+    names = df.columns
+    for start in range(0, len(names), 63):
+        mask = F.lit(0).cast("bigint")
+        for bit, name in enumerate(names[start:start + 63]):
+            mask = mask + F.when(col_of(name).isNull(), F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint")
+        masks.append(mask)
+    return masks
+
+
+def fingerprint(df: DataFrame) -> Column:
     values = []
     for name in df.columns:
         c = comparable(df, name)
         if isinstance(df.schema[name].dataType, (FloatType, DoubleType)):
             c = F.when(c == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(c)
         values.append(c)
-    nulls = F.array(*[col_of(name).isNull() for name in df.columns])
-    return [nulls, *values]
+    return F.struct(F.xxhash64(*values).alias("h"), *[m.alias(f"m{i}") for i, m in enumerate(_null_masks(df))])
 
 
 def with_fingerprint(df: DataFrame) -> DataFrame:
-    inputs = _hash_inputs(df)
-    return df.withColumns({FP1: F.xxhash64(F.lit(0), *inputs), FP2: F.xxhash64(F.lit(1), *inputs)})
+    return df.withColumn(FP, fingerprint(df))
 
 
 def repeated_fingerprints(df: DataFrame) -> DataFrame:
     """Fingerprints held by two or more rows, materialised in the shared checkpoint folder."""
-    fp = with_fingerprint(df).select(FP1, FP2)
-    return fp.groupBy(FP1, FP2).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(FP1, FP2).checkpoint(eager=True)
+    fp = df.select(fingerprint(df).alias(FP))
+    return fp.groupBy(FP).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(FP).checkpoint(eager=True)
 
 
 def _exact_groups(df: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ def duplicate_row_count(df: DataFrame, max_broadcast: int = MAX_BROADCAST) -> Da
         return df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("duplicate_rows"))
     rows = df
     if n <= max_broadcast:
-        rows = with_fingerprint(df).join(F.broadcast(candidates), [FP1, FP2], "left_semi").drop(FP1, FP2)
+        rows = with_fingerprint(df).join(F.broadcast(candidates), [FP], "left_semi").drop(FP)
     return _exact_groups(rows).agg(F.count_if(F.col("rows") > 1).alias("duplicate_rows"))
 
 
@@ -72,6 +83,6 @@ def exact_distinct(df: DataFrame, max_broadcast: int = MAX_BROADCAST) -> DataFra
     if n > max_broadcast:
         return df.dropDuplicates()
     tagged = with_fingerprint(df)
-    unique = tagged.join(F.broadcast(candidates), [FP1, FP2], "left_anti").drop(FP1, FP2)
-    repeated = tagged.join(F.broadcast(candidates), [FP1, FP2], "left_semi").drop(FP1, FP2).dropDuplicates()
+    unique = tagged.join(F.broadcast(candidates), [FP], "left_anti").drop(FP)
+    repeated = tagged.join(F.broadcast(candidates), [FP], "left_semi").drop(FP).dropDuplicates()
     return unique.unionByName(repeated)
