@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
+from millrace.sinks.paths import path_exists
+
 # Declared schema of the audit log: one row per audit, in this column order.
 AUDIT_LOG_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -33,7 +35,7 @@ def conform(report: DataFrame) -> DataFrame:
 
 def create_log(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     """Create an empty log at ``path`` with the declared schema when nothing is there yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], AUDIT_LOG_SCHEMA).write.format(fmt).mode("errorifexists").save(path)
 
 
@@ -49,15 +51,3 @@ def append_reports(report: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).schema(AUDIT_LOG_SCHEMA).load(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster's file system (any scheme Hadoop knows)."""
-    return _exists(spark, path)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.sinks.audit_log import path_exists
+from millrace.sinks.paths import path_exists
 
 BUCKET = "__bucket"
 _PRIORITY = "__priority"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sinks import keyed
+from millrace.sinks.paths import remove_own_folder
 from millrace.streaming.files import _trigger
 
 
@@ -21,7 +22,8 @@ def upsert_each_batch(counts: DataFrame, table: str, keys: list[str], checkpoint
     """Start an update-mode query whose batches are merged into the keyed table at ``table``.
 
     Each batch is first written to ``<checkpoint>_batches/batch_id=<id>`` (replaced when the
-    batch is replayed), so the stateful plan runs once per batch and the merge reads files."""
+    batch is replayed), so the stateful plan runs once per batch and the merge reads files; the
+    folder is removed once its merge has been written."""
     staging = checkpoint.rstrip("/") + "_batches"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -30,6 +32,7 @@ def upsert_each_batch(counts: DataFrame, table: str, keys: list[str], checkpoint
         rows = batch.sparkSession.read.parquet(path)
         if not rows.isEmpty():
             keyed.merge(rows, table, keys, buckets=buckets)
+        remove_own_folder(batch.sparkSession, path)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge_batch))
