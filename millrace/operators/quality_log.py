@@ -55,6 +55,15 @@ def row_drops(log: DataFrame, max_kept: float = 0.5) -> DataFrame:
                     F.round(F.col("total_rows") / F.col("prev_total_rows"), 4).alias("kept_ratio")))
 
 
+def null_rises(log: DataFrame, points: float = 10.0) -> DataFrame:
+    """Audits whose null percentage rose by more than ``points`` over the table's previous audit."""
+    audits = with_previous(log, ["null_percentage_total"])
+    rise = F.col("null_percentage_total") - F.col("prev_null_percentage_total")
+    return (audits.where(~F.col("is_first") & (rise > F.lit(points)))
+            .select("table_name", "timestamp", F.col("prev_null_percentage_total").alias("previous_null_percentage"),
+                    "null_percentage_total", F.round(rise, 2).alias("rise")))
+
+
 def monthly_summary(log: DataFrame) -> DataFrame:
     """Per table and month (yyyy-MM): audits, warnings, mean null percentage, most repeated rows."""
     audits = log.dropDuplicates()

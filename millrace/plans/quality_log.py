@@ -60,3 +60,19 @@ SELECT table_name, "timestamp", previous_rows, total_rows, ROUND(total_rows / pr
   FROM (SELECT DISTINCT ON (table_name, "timestamp") table_name, "timestamp", total_rows FROM quality_log))
 WHERE n > 1 AND total_rows < previous_rows * 0.5
 """
+
+
+def quality_log_null_rises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audits whose null percentage rose by more than ten points over the previous audit."""
+    return quality_log.null_rises(read_table(spark, tables_dir, "quality_log"), 10.0)
+
+
+QUALITY_LOG_NULL_RISES_SQL = """
+SELECT table_name, "timestamp", previous_null_percentage, null_percentage_total,
+       ROUND(null_percentage_total - previous_null_percentage, 2) AS rise FROM (
+  SELECT table_name, "timestamp", null_percentage_total,
+         lag(null_percentage_total) OVER (PARTITION BY table_name ORDER BY "timestamp") AS previous_null_percentage,
+         row_number() OVER (PARTITION BY table_name ORDER BY "timestamp") AS n
+  FROM (SELECT DISTINCT ON (table_name, "timestamp") table_name, "timestamp", null_percentage_total FROM quality_log))
+WHERE n > 1 AND null_percentage_total - previous_null_percentage > 10
+"""

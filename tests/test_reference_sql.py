@@ -25,6 +25,7 @@ CASES = [
     (quality_log.quality_log_status_changes, quality_log.QUALITY_LOG_STATUS_CHANGES_SQL),
     (quality_log.quality_log_monthly, quality_log.QUALITY_LOG_MONTHLY_SQL),
     (quality_log.quality_log_row_drops, quality_log.QUALITY_LOG_ROW_DROPS_SQL),
+    (quality_log.quality_log_null_rises, quality_log.QUALITY_LOG_NULL_RISES_SQL),
     (characters.character_fetch_failures, characters.CHARACTER_FETCH_FAILURES_SQL),
     (characters.character_latest_profile, characters.CHARACTER_LATEST_PROFILE_SQL),
     (events.product_events_dedupe, events.PRODUCT_EVENTS_DEDUPE_SQL),
