@@ -6,6 +6,10 @@ overwrite), so the cost of a merge follows the batch, not the table. Within a to
 winner per key is chosen by an aggregate (``max_by`` of an ordering), which combines map-side and
 therefore tolerates hot keys.
 
+Each bucket is written by one task, so the bucket count bounds a merge's write parallelism and
+sets the size of the unit rewritten: size it at about one bucket per gigabyte of table (the
+default suits tables up to some tens of gigabytes) and keep it fixed for the table's life.
+
 The rows read from touched buckets are checkpointed to the shared checkpoint folder before the
 overwrite, so the job never reads the files it is replacing and survives executor loss.
 Re-running a merge with the same batch leaves the table unchanged.
