@@ -261,6 +261,48 @@ def table_quality_audit(spark: SparkSession, tables_dir: str, log_path: str | No
     return report
 
 
+_PE_COLS = ["event_id", "event_type", "product_id", "timestamp", "src_file"]
+_PE_RATIOS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS c, {i + 1} AS o, CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE COUNT(*) FILTER (WHERE \"{c}\" IS NULL) "
+    f"/ COUNT(*) END AS r FROM product_events" for i, c in enumerate(_PE_COLS))
+_PE_CONSTANT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS c, {i + 1} AS o FROM product_events HAVING COUNT(*) > 0 AND "
+    f"COUNT(DISTINCT \"{c}\") + MAX(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) = 1" for i, c in enumerate(_PE_COLS))
+
+TABLE_QUALITY_AUDIT_SQL = f"""
+WITH ratios AS ({_PE_RATIOS_SQL}),
+overall AS (SELECT ROUND(AVG(r), 4) AS ratio FROM ratios),
+top AS (SELECT string_agg(c, ', ' ORDER BY rn) AS names FROM (
+          SELECT c, row_number() OVER (ORDER BY r DESC, o) AS rn FROM ratios) WHERE rn <= 5),
+consts AS (SELECT COALESCE(string_agg(c, ', ' ORDER BY o), '') AS names FROM ({_PE_CONSTANT_SQL})),
+dk AS (SELECT COUNT(*) AS n FROM (SELECT 1 FROM product_events GROUP BY event_id HAVING COUNT(*) > 1)),
+dr AS (SELECT COUNT(*) AS n FROM (SELECT 1 FROM product_events
+                                  GROUP BY event_id, event_type, product_id, "timestamp", src_file HAVING COUNT(*) > 1)),
+base AS (
+  SELECT COUNT(*) AS total_rows,
+         COUNT(*) FILTER (WHERE event_id IS NULL) AS null_pk,
+         COUNT(*) FILTER (WHERE event_type IS NOT NULL
+                          AND event_type NOT IN ('view', 'click', 'add_to_cart', 'purchase', 'refund')) AS bad_type,
+         COUNT(*) FILTER (WHERE "timestamp" IS NULL) AS null_ts,
+         COUNT(*) FILTER (WHERE product_id IS NULL) AS null_product,
+         COALESCE(SUM(strlen(event_id)), 0) + COALESCE(SUM(strlen(event_type)), 0) + COALESCE(SUM(strlen(product_id)), 0)
+           + 26 * COUNT("timestamp") + COALESCE(SUM(strlen(src_file)), 0) AS bytes
+  FROM product_events),
+pri AS (SELECT concat_ws(', ', CASE WHEN null_ts > 0 THEN 'timestamp' END,
+                         CASE WHEN null_product > 0 THEN 'product_id' END) AS names FROM base)
+SELECT 'product_events' AS table_name, '2026-01-01T00:00:00' AS "timestamp", base.total_rows,
+       CAST(5 AS BIGINT) AS total_columns, dk.n AS duplicate_pk_count, base.null_pk AS null_pk_count,
+       ROUND(overall.ratio * 100, 2) AS null_percentage_total, top.names AS top_null_columns,
+       consts.names AS constant_columns, '' AS outlier_columns, dr.n AS duplicate_rows,
+       CASE WHEN base.bad_type > 0 THEN 'event_type' ELSE '' END AS unexpected_values_columns,
+       pri.names AS null_priority_fields, false AS schema_mismatch,
+       ROUND(base.bytes / 1048576.0, 2) AS size_mb_estimate,
+       CASE WHEN dk.n > 0 OR base.null_pk > 0 OR overall.ratio > 0.1 OR pri.names <> '' THEN 'WARNING' ELSE 'OK' END
+         AS status
+FROM base, overall, top, consts, dk, dr, pri
+"""
+
+
 def audit_all_tables(spark: SparkSession, tables_dir: str, log_path: str | None = None,
                      as_of: str | None = AS_OF, parallelism: int = 4) -> DataFrame:
     """Audit every table named in the rules and append one report row per table to the log.

@@ -21,6 +21,7 @@ CASES = [
     (quality.dq_size_estimate, quality.DQ_SIZE_ESTIMATE_SQL),
     (quality.dq_priority_null_fields, quality.DQ_PRIORITY_NULL_FIELDS_SQL),
     (quality.dq_status, quality.DQ_STATUS_SQL),
+    (quality.table_quality_audit, quality.TABLE_QUALITY_AUDIT_SQL),
     (quality_log.quality_log_latest, quality_log.QUALITY_LOG_LATEST_SQL),
     (quality_log.quality_log_status_changes, quality_log.QUALITY_LOG_STATUS_CHANGES_SQL),
     (quality_log.quality_log_monthly, quality_log.QUALITY_LOG_MONTHLY_SQL),
