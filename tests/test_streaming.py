@@ -110,3 +110,16 @@ def test_watermark_drops_rows_behind_it(spark, tmp):
     sf.drain(sf.stream_to_parquet(counts, out, os.path.join(tmp, "chk"), partitions=None, processing_time=None))
     got = sorted((r.window_start.hour, r.n) for r in spark.read.parquet(out).collect())
     assert got == [(10, 2), (20, 1)]
+
+
+def test_hourly_counts_without_watermark_keep_late_rows(spark, tmp):
+    landing, table = os.path.join(tmp, "in"), os.path.join(tmp, "counts")
+    land(landing, "a.json", events_json([("e1", "view", "p", "2024-01-01T10:10:00"),
+                                         ("e2", None, "p", "2024-01-03T20:00:00"),
+                                         ("e0", "view", "p", None)]))
+    land(landing, "b.json", events_json([("e3", " View ", "p", "2024-01-01T10:50:00")]))
+    counts = windowed_count(sf.json_stream(spark, landing, EVENT_SCHEMA, max_files=1), "timestamp",
+                            normalized_type(), "event_type", "1 hour")
+    sf.drain(upsert_each_batch(counts, table, ["window_start", "event_type"], os.path.join(tmp, "chk")))
+    got = sorted((r.window_start.day, r.window_start.hour, r.event_type, r.n) for r in keyed.read(spark, table).collect())
+    assert got == [(1, 10, "view", 2), (3, 20, None, 1)]
