@@ -123,3 +123,20 @@ def test_hourly_counts_without_watermark_keep_late_rows(spark, tmp):
     sf.drain(upsert_each_batch(counts, table, ["window_start", "event_type"], os.path.join(tmp, "chk")))
     got = sorted((r.window_start.day, r.window_start.hour, r.event_type, r.n) for r in keyed.read(spark, table).collect())
     assert got == [(1, 10, "view", 2), (3, 20, None, 1)]
+
+
+def test_byte_cap_admits_whole_files_per_batch(spark, tmp):
+    landing = os.path.join(tmp, "in")
+    for i in range(4):
+        land(landing, f"f{i}.csv", "id,a\n" + "".join(f'"{i}-{j}","{"v" * 40}"\n' for j in range(20)))
+    size = os.path.getsize(os.path.join(landing, "f0.csv"))
+    schema = sf.StructType.fromJson({"type": "struct", "fields": [
+        {"name": "id", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "a", "type": "string", "nullable": True, "metadata": {}}]})
+    stream = sf.csv_stream(spark, landing, schema, max_bytes=int(size * 1.5), with_file=True)
+    report = batch_file_report(spark, stream, os.path.join(tmp, "rep"), os.path.join(tmp, "chk")).collect()
+    per_batch = {}
+    for r in report:
+        per_batch.setdefault(r.batch_id, []).append(r.n_rows)
+    assert sum(r.n_rows for r in report) == 80 and len(per_batch) >= 2
+    assert all(n == 20 for rows in per_batch.values() for n in rows)
