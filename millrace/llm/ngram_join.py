@@ -4,9 +4,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches the
 linked documents share a component. The join finds every link without comparing all pairs:
 
 1. Documents with equal shingle sets are one node, named by their smallest id.
-2. Shingles are put in one global order, frequent ones last. Two sets can only reach the threshold
-   if they share a shingle within their first ``n - ceil(threshold * n) + 1`` ones, so only nodes
-   sharing such a shingle are candidates.
+2. Shingles are put in one global order, frequent ones last. Two sets that reach the threshold share
+   a shingle within their first ``n - ceil(threshold * n) + 1`` ones, and one more for each one that
+   this lead is longer. With a lead longer by ``SLACK * n``, only nodes that share about as many
+   leading shingles with others are candidates.
 3. Candidates are partitioned into groups of similar documents: those that mostly share leading
    shingles with the same pivot node, split into groups of about ``GROUP_SIZE``, each with the pivot.
    A group is stored as one row of a token-group matrix: the union of its members' shingles, and
@@ -32,13 +33,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.window import WindowSpec
 from xxhash import xxh3_128_digest
 
-from millrace.llm.ids import id_filter, may_contain, rows_without_ids
+from millrace.llm.ids import id_filter, may_contain, rows_with_ids, rows_without_ids
 from millrace.llm.shingles import shingle_set
 from millrace.llm.storage import stored
 from millrace.operators.components import connected_components
 from millrace.plans.tables import read_table
 
-GROUP_SIZE = 48        # members of a group, on average
+GROUP_SIZE = 48            # members of a group, on average
+SLACK = 0.05               # by which part of a set its lead is longer than needed to share one shingle
 FREQUENT_LIMIT = 100_000   # shingles that the global order puts last; the order never changes the result
 
 
@@ -60,12 +62,13 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
 
     leading = (texts.where("doc_id IS NOT NULL")
                .mapInArrow(_leading(shingle_words, threshold, frequent["shingle"].to_numpy(np.int64).view(np.uint64)),
-                           "doc_id long, set_hash binary, leading array<long>")
-               .groupBy("set_hash").agg(F.min("doc_id").alias("node"), F.first("leading").alias("leading")))
-    same = F.count(F.lit(1)).over(_per("shingle"))
-    postings = stored(leading.select("node", F.explode("leading").alias("shingle"))
-                      .withColumns({"holders": same, "pivot": F.min("node").over(_per("shingle"))})
-                      .where("holders > 1").select("shingle", "node", "pivot"), "shingle-postings")
+                           "doc_id long, set_hash binary, size int, leading array<long>")
+               .groupBy("set_hash").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"),
+                                        F.first("leading").alias("leading")))
+    postings = _shared(leading.select("node", "size", F.explode("leading").alias("shingle")))
+    for _ in range(2):  # nodes that drop out leave others with fewer shared shingles
+        able = postings.groupBy("node").agg(F.count(F.lit(1)).alias("shared"), F.first("size").alias("size"))
+        postings = _shared(postings.join(able.where(F.col("shared") >= SLACK * F.col("size") - 1).select("node"), "node"))
 
     groups_of = stored(_assign_groups(postings), "shingle-groups")
     members = (texts.mapInArrow(_candidate_sets(shingle_words, id_filter(groups_of, "node")), "node long, shingles binary")
@@ -75,7 +78,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
         "holders binary, links array<struct<src:long,dst:long>>"), "token-group-matrix")
     inner = matrix.select(F.explode("links").alias("l")).select("l.src", "l.dst")
     partial = stored(_components(inner), "components-of-groups")
-    across = _open_groups(_group_pairs(postings, groups_of, partial), matrix, threshold)
+    across = _open_groups(stored(_group_pairs(postings, groups_of, partial, threshold), "group-pairs"), matrix, threshold)
 
     sets = (documents.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_hash")
             .agg(F.min("doc_id").alias("node")))
@@ -90,6 +93,13 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
                         .alias("component_id"))
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """Postings of shingles that several nodes lead with, and the smallest of these nodes."""
+    return stored(postings.select("shingle", "node", "size")
+                  .withColumns({"holders": F.count(F.lit(1)).over(_per("shingle")), "pivot": F.min("node").over(_per("shingle"))})
+                  .where("holders > 1").drop("holders"), "shingle-postings")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``(node, component)`` of the nodes that occur in ``links``."""
     links = stored(links, "links")
@@ -146,7 +156,7 @@ def _leading(size: int, threshold: Fraction, frequent: np.ndarray):
 
     def first(shingles: np.ndarray) -> np.ndarray:
         n = len(shingles)
-        count = n - -(-threshold.numerator * n // threshold.denominator) + 1
+        count = n - -(-threshold.numerator * n // threshold.denominator) + 1 + int(SLACK * n)
         if not len(known):
             return shingles[:count]
         at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
@@ -163,8 +173,9 @@ def _leading(size: int, threshold: Fraction, frequent: np.ndarray):
             values = np.concatenate([np.empty(0, np.uint64), *lead]).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).filter(pa.array(full)),
-                pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], names=["doc_id", "set_hash", "leading"])
+                pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array(map(len, sets), pa.int32()),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+                names=["doc_id", "set_hash", "size", "leading"])
     return scan
 
 
@@ -241,24 +252,36 @@ def _repeats(nodes: np.ndarray) -> np.ndarray:
     return np.stack([at, at + 1], axis=1)
 
 
-def _group_pairs(postings: DataFrame, groups_of: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of groups that share a leading shingle between different components."""
+def _group_pairs(postings: DataFrame, groups_of: DataFrame, components: DataFrame,
+                 threshold: Fraction) -> DataFrame:
+    """Pairs of groups that may hold a link between different components.
+
+    Two sets share at most their common leading shingles and what follows the leading ones of either.
+    So linked sets of sizes ``x >= y`` have ``x * (t / (1 + t) * (1 + y / x) - t + SLACK) - 1`` leading
+    shingles in common at least. Two groups are a pair if they have as many as their closest sizes need."""
     home = groups_of.groupBy("node").agg(F.min(F.struct("pivot", "part")).alias("g"))
-    labelled = (postings.select("shingle", "node").join(home, "node").join(components, "node", "left")
-                .withColumn("component", F.coalesce("component", "node"))
-                .groupBy("shingle", "g").agg(F.min("component").alias("low"), F.max("component").alias("high")))
+    labelled = (postings.join(home, "node").join(components, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")).groupBy("shingle", "g")
+                .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                     F.min("size").alias("least"), F.max("size").alias("most")))
     open_ = stored(labelled.withColumns({"lowest": F.min("low").over(_per("shingle")),
                                          "highest": F.max("high").over(_per("shingle"))})
-                   .where("lowest < highest").select("shingle", "g", "low", "high"), "shingles-across-components")
-    a, b = open_.alias("a"), open_.alias("b")
-    apart = "a.g < b.g AND (a.low <> b.low OR a.low <> a.high OR b.low <> b.high)"
-    return (a.join(b, F.expr(f"a.shingle = b.shingle AND {apart}"))
-            .select(F.col("a.g").alias("g"), F.col("b.g").alias("h")).distinct())
+                   .where("lowest < highest").drop("lowest", "highest"), "shingles-across-components")
+    t = float(threshold)
+    apart = "(a.low <> b.low OR a.low <> a.high OR b.low <> b.high)"
+    close = f"a.most >= {t} * b.least AND b.most >= {t} * a.least"
+    both = (open_.alias("a").join(open_.alias("b"), F.expr(f"a.shingle = b.shingle AND a.g < b.g AND {apart} AND {close}"))
+            .groupBy(F.col("a.g").alias("g"), F.col("b.g").alias("h"))
+            .agg(F.count(F.lit(1)).alias("shared"), F.greatest(F.min("a.least"), F.min("b.least")).alias("larger"),
+                 (F.least(F.min("a.least"), F.min("b.least")) / F.greatest(F.max("a.most"), F.max("b.most"))).alias("ratio")))
+    needed = F.col("larger") * (t / (1 + t) * (1 + F.greatest("ratio", F.lit(t))) - t + SLACK) - 1
+    return both.where(F.col("shared") >= needed - 1e-6).select("g", "h")
 
 
 def _open_groups(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between the members of each pair of groups, as a spanning forest."""
     row = F.struct("nodes", "sizes", "shingles", "holders")
+    matrix = rows_with_ids(matrix, pairs.select(F.explode(F.array("g.pivot", "h.pivot")).alias("pivot")), "pivot")
     left = matrix.select(F.struct("pivot", "part").alias("g"), row.alias("a"))
     right = matrix.select(F.struct("pivot", "part").alias("h"), row.alias("b"))
     both = pairs.join(left, "g").join(right, "h").select(
