@@ -35,9 +35,9 @@ def write_warc(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, recor
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     page = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                         F.sha1(payload).alias("digest"))
-    full = (page.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-            .agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("times"))
-            .where("times > 1").drop("times"))
+    full = stored(page.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
+                  .agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("times"))
+                  .where("times > 1").drop("times"), "repeated-payloads")
     revisit = F.coalesce(F.col("page_id") < F.col("response_id"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("payload"), F.lit(BREAK)).cast("binary")
@@ -98,8 +98,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                                                _header_field("Content-Length").alias("length_text"))
                    .withColumn("length", length).drop("length_text"), "warc-candidates")
     in_file = Window.partitionBy("file").orderBy("split")
-    splits = (found.groupBy("file", "split").agg(F.sum(F.col("bytes") + len(VERSION_LINE)).alias("all"))
-              .select("file", "split", (F.sum("all").over(in_file) - F.col("all")).alias("base")))
+    splits = stored(found.groupBy("file", "split").agg(F.sum(F.col("bytes") + len(VERSION_LINE)).alias("all"))
+                    .select("file", "split", (F.sum("all").over(in_file) - F.col("all")).alias("base")), "warc-splits")
     # A piece starts after its version line; the one before the first version line is no record.
     placed = (found.join(splits, ["file", "split"])
               .withColumn("offset", F.col("base") + F.col("at") - len(VERSION_LINE)))
@@ -109,10 +109,18 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     owner = F.last(F.col("record"), ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
     owned = (placed.join(starts.withColumn("record", F.col("offset")), ["file", "offset"], "left")
-             .select("file", "split", "at", "offset", owner.alias("record")).where("record IS NOT NULL"))
+             .select("file", "split", "at", "offset", owner.alias("record")))
+    # Nearly every piece is one whole record; only bytes before the first record and records in several pieces are not.
+    pieces = F.count(F.lit(1)).over(Window.partitionBy("file", "record"))
+    others = stored(owned.withColumn("pieces", pieces).where("pieces > 1 OR record IS NULL"), "warc-split-records")
+    place = ["file", "split", "at"]
+    bases = splits.withColumn("base", F.col("base") - len(VERSION_LINE))
+    single = (_pieces(spark, path).join(others, place, "left_anti").join(bases, ["file", "split"])
+              .select("file", (F.col("base") + F.col("at")).alias("record"), "piece"))
     parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "piece"))), lambda p: p["piece"].cast("string"))
-    whole = (_pieces(spark, path).join(owned, ["file", "split", "at"]).groupBy("file", "record")
-             .agg(F.array_join(parts, VERSION_LINE).cast("binary").alias("piece")))
+    joined = (_pieces(spark, path).join(others.where("record IS NOT NULL"), place).groupBy("file", "record")
+              .agg(F.array_join(parts, VERSION_LINE).cast("binary").alias("piece")))
+    whole = single.unionByName(joined)
     block = F.substr("piece", _header_bytes() + 1, _header_field("Content-Length").cast("int"))
     http = F.octet_length(F.substring_index(block.cast("string"), BREAK, 1)) + len(BREAK)
     return whole.select(
