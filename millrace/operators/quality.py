@@ -1,7 +1,7 @@
 """Data-quality audit of a DataFrame.
 
 Every check is exposed on its own and all of them fuse into one report row. The report needs at
-most three passes over the table whatever its width:
+most three to five passes over the table whatever its width:
 
 1. one global aggregate of fixed-width buffers only (so it runs as a code-generated hash
    aggregate): row count, per-column missing counts, non-NULL counts, minimum and maximum
@@ -208,6 +208,11 @@ def _ratio(i: int) -> Column:
     return F.when(F.col("n") > 0, F.col(f"m{i}") / F.col("n")).otherwise(F.lit(0.0))
 
 
+def _same(a, b) -> bool:
+    """Equality in which NaN equals NaN, as in Spark's grouping."""
+    return a == b or (a != a and b != b)
+
+
 def constant_names(df: DataFrame, profile_row) -> list[str]:
     """Constant columns in table order, exact: all-NULL columns, and NULL-free columns whose
     smallest and largest values are equal. Candidates found through hashes are confirmed by an
@@ -221,7 +226,7 @@ def constant_names(df: DataFrame, profile_row) -> list[str]:
         nn, lo, hi = profile_row[f"nn{i}"], profile_row[f"lo{i}"], profile_row[f"hi{i}"]
         if nn == 0:
             flags[name] = True
-        elif nn == n and lo == hi:
+        elif nn == n and _same(lo, hi):
             flags[name] = fixed_width(df, name)
             if not fixed_width(df, name):
                 verify.append(name)
@@ -231,7 +236,7 @@ def constant_names(df: DataFrame, profile_row) -> list[str]:
         exact = df.agg(*[x for j, name in enumerate(verify)
                          for x in (F.min(comparable(df, name)).alias(f"a{j}"), F.max(comparable(df, name)).alias(f"b{j}"))]).first()
         for j, name in enumerate(verify):
-            flags[name] = exact[f"a{j}"] == exact[f"b{j}"]
+            flags[name] = _same(exact[f"a{j}"], exact[f"b{j}"])
     return [name for name in df.columns if flags[name]]
 
 
@@ -451,7 +456,7 @@ def _status_expr(max_null_ratio: float) -> Column:
 
 def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str | None = None,
                  top_k: int = 5) -> DataFrame:
-    """The full audit as one 16-field row, in three passes over ``df`` (see the module docstring).
+    """The full audit as one 16-field row, in three to five passes over ``df`` (see the module docstring).
 
     ``as_of`` fixes the report time (ISO-8601 text); by default it is the current UTC time,
     taken when the report is built."""

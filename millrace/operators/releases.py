@@ -49,7 +49,7 @@ def present(col: str | Column) -> Column:
 def release_year(col: str = "releases_release_released") -> Column:
     """Year from the first four characters when they are ASCII digits from 1000 to 2999."""
     head = F.substring(F.col(col), 1, 4)
-    return F.when(head.rlike("^[12][0-9]{3}$"), head.cast("int"))
+    return F.when(head.rlike(r"^[12][0-9]{3}\z"), head.cast("int"))
 
 
 def by_country_year(df: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def one_row_per_release(df: DataFrame) -> DataFrame:
 
 
 # minutes:seconds, 1-3 ASCII digits, a colon, seconds 00-59.
-_M_SS = "^([0-9]{1,3}):([0-5][0-9])$"
+_M_SS = "^([0-9]{1,3}):([0-5][0-9])\\z"
 
 
 def track_durations(df: DataFrame) -> DataFrame:
@@ -140,8 +140,8 @@ def quarantine_reason(df: DataFrame) -> Column:
     else NULL."""
     rid = F.col(RELEASE)
     rel = F.col("releases_release_released")
-    ok_date = rel.rlike("^[12][0-9]{3}$") | rel.rlike("^[12][0-9]{3}-(0[0-9]|1[0-2])-([0-2][0-9]|3[01])$")
-    bad_id = ~F.coalesce(rid.rlike("^[0-9]+$"), F.lit(False))
+    ok_date = rel.rlike(r"^[12][0-9]{3}\z") | rel.rlike(r"^[12][0-9]{3}-(0[0-9]|1[0-2])-([0-2][0-9]|3[01])\z")
+    bad_id = ~F.coalesce(rid.rlike(r"^[0-9]+\z"), F.lit(False))
     bad_released = rel.isNotNull() & (rel != "") & ~ok_date
     return F.when(bad_id, "bad_id").when(bad_released, "bad_released")
 

@@ -32,7 +32,7 @@ def character_latest_profile(spark: SparkSession, tables_dir: str, dst: str | No
     profiles = characters.latest_profiles(read_table(spark, tables_dir, "api_responses"))
     dst = dst or work_path(spark, "character-profiles")
     keyed.create(profiles, dst, ["character_id"])
-    return keyed.read(spark, dst)
+    return keyed.read(spark, dst, profiles.schema)
 
 
 CHARACTER_LATEST_PROFILE_SQL = f"""

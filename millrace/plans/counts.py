@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators import counts
 from millrace.plans.tables import read_table
+from millrace.session import work_path
+from millrace.sinks.files import write_quarantine
 
 
 def first_field_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +70,10 @@ def partial_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARTIAL_COUNT_MERGE_SQL = _KV_SQL + "SELECT key, CAST(SUM(n) AS BIGINT) AS count FROM p WHERE n IS NOT NULL GROUP BY key"
 
 
-def count_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partial-count lines that cannot be merged, with the reason."""
-    return counts.key_value_rejects(read_table(spark, tables_dir, "count_lines").select("line_id", "src_file", "value"))
+def count_lines_quarantine(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
+    """Partial-count lines that cannot be merged, with the reason, written to a quarantine table."""
+    lines = read_table(spark, tables_dir, "count_lines").select("line_id", "src_file", "value")
+    return write_quarantine(counts.key_value_rejects(lines), dst or work_path(spark, "count-lines-quarantine"))
 
 
 COUNT_LINES_QUARANTINE_SQL = _KV_SQL + """

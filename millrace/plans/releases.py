@@ -132,7 +132,7 @@ def releases_quarantine_bad_rows(spark: SparkSession, tables_dir: str, dst: str
     tagged = df.withColumn("reason", reason).withColumn(
         "split", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     write_split(tagged, dst, "split")
-    return spark.read.parquet(f"{dst}/split=quarantine")
+    return spark.read.schema(tagged.schema).parquet(dst).where("split = 'quarantine'").drop("split")
 
 
 RELEASES_QUARANTINE_BAD_ROWS_SQL = """

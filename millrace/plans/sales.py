@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import sales
 from millrace.plans.tables import read_table
+from millrace.session import work_path
+from millrace.sinks.files import write_quarantine
 
 
 def sales_group_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,10 +51,11 @@ FROM sales_records
 """
 
 
-def sales_invalid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose order or ship date text is present but invalid, with the bad field."""
+def sales_invalid_dates(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
+    """Rows whose order or ship date text is present but invalid, with the bad field, written to a
+    quarantine table."""
     df = read_table(spark, tables_dir, "sales_records").select("row_id", "order_date", "ship_date")
-    return sales.invalid_dates(df)
+    return write_quarantine(sales.invalid_dates(df), dst or work_path(spark, "sales-quarantine"))
 
 
 SALES_INVALID_DATES_SQL = f"""

@@ -50,7 +50,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the cluster's checkpoint folder, or ``fallback`` when the session names none."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         root = fallback
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

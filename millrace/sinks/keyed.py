@@ -18,6 +18,7 @@ Re-running a merge with the same batch leaves the table unchanged.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from millrace.sinks.paths import path_exists
 
@@ -45,9 +46,10 @@ def create(df: DataFrame, path: str, keys: list[str], order: list[Column] | None
      .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The keyed table without its bucket column. A table that may hold no row needs its ``schema``."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path).drop(BUCKET)
 
 
 def merge(batch: DataFrame, path: str, keys: list[str], order: list[Column] | None = None,
@@ -68,7 +70,7 @@ def merge(batch: DataFrame, path: str, keys: list[str], order: list[Column] | No
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+    current = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
     tie = F.lit(1 if batch_wins_ties else 0)
     both = (current.withColumn(_PRIORITY, F.lit(1) - tie)
             .unionByName(incoming.withColumn(_PRIORITY, tie)))

@@ -55,18 +55,54 @@ def csv_scan_declared(spark: SparkSession, path: str, schema: StructType, multi_
                       check_header: bool = True) -> DataFrame:
     """Headered CSV bound to a declared schema.
 
-    With ``check_header`` every file's header must name the declared columns in order; a file
-    whose header differs is skipped as a whole instead of being bound to columns by position
-    (see ``check_csv_headers`` for a report of such files)."""
-    reader = _csv_reader(spark, multi_line).schema(schema)
-    if check_header:
-        reader = reader.option("enforceSchema", False).option("ignoreCorruptFiles", True)
-    return reader.csv(path)
+    With ``check_header`` every file's header must name the declared columns in order and no
+    others; a file whose header differs is left out as a whole instead of being bound to columns
+    by position (``check_csv_headers`` reports such files by the same rule). Damaged files raise."""
+    reader = _csv_reader(spark, multi_line)
+    if not check_header:
+        return reader.schema(schema).csv(path)
+    if multi_line:
+        raw = reader.option("header", False).schema(positional_schema(schema)).csv(path)
+        return rows_under_header(raw.withColumn("_file", F.col("_metadata.file_path")), schema)
+    report = check_csv_headers(spark, path, schema.fieldNames(), multi_line)
+    good = [r["file_path"] for r in report.where("header_ok").select("file_path").collect()]
+    return reader.schema(schema).csv(good) if good else spark.createDataFrame([], schema)
+
+
+def positional_schema(schema: StructType) -> StructType:
+    """A text column for each declared one, and one more that shows surplus columns."""
+    return string_schema([f"_c{i}" for i in range(len(schema) + 1)])
+
+
+def rows_under_header(raw: DataFrame, schema: StructType) -> DataFrame:
+    """Rows of the files whose first record names the columns of ``schema``, cast to its types.
+
+    ``raw`` holds the positional columns, then ``_file`` and any columns to keep. Multi-line files are
+    not split, so a task meets each file's header first and decides on the rows that follow."""
+    import pyarrow as pa
+
+    expected = [*schema.fieldNames(), None]
+
+    def keep(batches):
+        file, good = None, False
+        for batch in batches:
+            mask = []
+            for i, name in enumerate(batch.column("_file").to_pylist()):
+                if name != file:
+                    file, good = name, [batch.column(c)[i].as_py() for c in range(len(expected))] == expected
+                    mask.append(False)
+                else:
+                    mask.append(good)
+            yield batch.filter(pa.array(mask, pa.bool_()))
+
+    rows = raw.mapInArrow(keep, raw.schema)
+    declared = [F.col(f"_c{i}").try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    return rows.select(*declared, *raw.columns[len(expected) + 1:])
 
 
 def check_csv_headers(spark: SparkSession, path: str, columns: list[str],
                       multi_line: bool = True) -> DataFrame:
-    """Per file: its header, whether it names ``columns`` in order, and its record count.
+    """Per file: its header, whether it names ``columns`` in order and no others, and its record count.
 
     One pass: the files are read without a header, positionally, and the first record of each
     file is its header: the record of the split starting at offset 0 with the smallest row id
@@ -74,17 +110,19 @@ def check_csv_headers(spark: SparkSession, path: str, columns: list[str],
     (array of names) and ``n_records`` (records after the header)."""
     width = len(columns)
     raw = (spark.read.options(**CSV_DIALECT).option("header", False).option("multiLine", multi_line)
-           .schema(string_schema([f"_c{i}" for i in range(width)])).csv(path)
+           .schema(string_schema([f"_c{i}" for i in range(width + 1)])).csv(path)
            .select("*", F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("row_no")))
-    record = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    record = F.struct(F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("header"),
+                      F.col(f"_c{width}").isNull().alias("complete"))
     first = F.struct("split_start", "row_no")
-    per_file = raw.groupBy("file_path").agg(F.min_by(record, first).alias("header"),
+    per_file = raw.groupBy("file_path").agg(F.min_by(record, first).alias("first"),
                                              (F.count(F.lit(1)) - 1).alias("n_records"))
     expected = F.array(*[F.lit(c) for c in columns])
-    return per_file.select("file_path", F.coalesce(F.col("header") == expected, F.lit(False)).alias("header_ok"),
-                           "header", "n_records")
+    return per_file.select("file_path",
+                           F.coalesce((F.col("first.header") == expected) & F.col("first.complete"), F.lit(False))
+                           .alias("header_ok"), "first.header", "n_records")
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import drop_trailing_cr
-from millrace.sources.files import CSV_DIALECT, ISO_LOCAL_TIMESTAMP
+from millrace.sources.files import CSV_DIALECT, ISO_LOCAL_TIMESTAMP, positional_schema, rows_under_header
 
 _UNITS = {"": 1, "B": 1, "KB": 1 << 10, "MB": 1 << 20, "GB": 1 << 30, "TB": 1 << 40}
 
@@ -56,12 +56,15 @@ def csv_stream(spark: SparkSession, path: str, schema: StructType, max_files: in
     """Watch ``path`` for headered CSV files bound to a declared schema.
 
     With ``check_header`` a file whose header does not name the declared columns in order is
-    skipped as a whole rather than bound by position. ``with_file`` adds ``file_path`` and
+    skipped as a whole rather than bound by position (without ``multi_line`` it stops the stream, as
+    a damaged file always does). ``with_file`` adds ``file_path`` and
     ``file_size``."""
-    reader = (spark.readStream.format("csv").schema(schema).options(**CSV_DIALECT)
-              .option("header", True).option("multiLine", multi_line))
-    if check_header:
-        reader = reader.option("enforceSchema", False).option("ignoreCorruptFiles", True)
+    reader = spark.readStream.format("csv").options(**CSV_DIALECT).option("multiLine", multi_line)
+    if check_header and multi_line:
+        raw = rate_limit(reader.schema(positional_schema(schema)).option("header", False), max_files, max_bytes).load(path)
+        named = raw.withColumn("_file", F.col("_metadata.file_path"))
+        return rows_under_header(with_file_info(named) if with_file else named, schema)
+    reader = reader.schema(schema).option("header", True).option("enforceSchema", not check_header)
     df = rate_limit(reader, max_files, max_bytes).load(path)
     return with_file_info(df) if with_file else df
 

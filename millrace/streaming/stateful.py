@@ -57,6 +57,16 @@ def windowed_count(stream: DataFrame, time_col: str, key: Column, key_name: str,
             .select(F.col("w.start").alias("window_start"), key_name, "n"))
 
 
+def on_time(event_time: Column, landed_day: Column, lateness: str) -> Column:
+    """Whether an event is dated at most ``lateness`` before the day its file landed and not after it.
+
+    Filtering by this ahead of a watermark keeps events dated in the future from moving it, and makes
+    what is dropped independent of how files are dealt to batches, as long as the watermark's delay is
+    ``lateness`` and a day at least and files land in order of their days."""
+    return ((event_time >= landed_day - F.expr(f"INTERVAL {lateness}"))
+            & (event_time < landed_day + F.expr("INTERVAL 1 DAY")))
+
+
 def first_arrival(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
     """First row of every key over the whole stream, as an update-mode aggregate.
 
