@@ -1,7 +1,7 @@
 """Data-quality audit of a DataFrame.
 
-Every check is exposed on its own and all of them fuse into one report row. The report needs at
-most three to five passes over the table whatever its width:
+Every check is exposed on its own and all of them fuse into one report row. The report needs
+three to five passes over the table whatever its width:
 
 1. one global aggregate of fixed-width buffers only (so it runs as a code-generated hash
    aggregate): row count, per-column missing counts, non-NULL counts, minimum and maximum
