@@ -28,6 +28,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS = 15           # bits; nine is usual for two texts of similarity 0.8
 ITEMS_AT_ONCE = 20_000  # items that one pass over the documents looks for
+STARTS_AT_ONCE = 1024  # words of a document in which windows are given fingerprints together
 
 
 def weighted_shingles(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +108,17 @@ class ItemIndex:
             found.update(zip(window[near].tolist(), numbers[item[near]].tolist(), strict=True))
         return iter(sorted(found))
 
+    def _near(self, length: int, size: int, starts: np.ndarray, hashes: np.ndarray,
+              weights: np.ndarray) -> Iterator[tuple[int, int]]:
+        """First shingle of each window of ``size`` shingles at ``starts``, with an item near it."""
+        if not len(starts):
+            return
+        low, high = starts[0], starts[-1] + size
+        signed = _signs(hashes[low:high]) * weights[low:high, None]
+        sums = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(signed, axis=0)])
+        for window, item in self.within_radius(length, _pack(sums[starts - low + size] - sums[starts - low])):
+            yield int(starts[window]), item
+
     def find(self, text: bytes | None) -> dict[int, tuple[float, int, int]]:
         """For each item that the text holds: the best similarity, and the window's first word and words."""
         hashes, weights = weighted_shingles(text)
@@ -122,17 +134,12 @@ class ItemIndex:
             size = min(length, len(hashes))
             # What a window shares with an item weighs at most what it has of any item's shingles.
             starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILARITY * self.least[length] - 1e-6)
-            if not len(starts):
-                continue
-            low, high = starts[0], starts[-1] + size
-            sums = np.cumsum(np.concatenate([np.zeros((1, 64), np.int64), _signs(hashes[low:high]) * weights[low:high, None]]), axis=0)
-            prints = _pack(sums[starts - low + size] - sums[starts - low])
-            for window, item in self.within_radius(length, prints):
-                start = int(starts[window])
-                own = _distinct(hashes[start:start + size], weights[start:start + size])
-                score = similarity(own, self.sets[item])
-                if score >= SIMILARITY and score > best.get(item, (0.0,))[0]:
-                    best[item] = score, start, size + SHINGLE - 1
+            for some in np.split(starts, np.flatnonzero(np.diff(starts // STARTS_AT_ONCE)) + 1):
+                for window, item in self._near(length, size, some, hashes, weights):
+                    own = _distinct(hashes[window:window + size], weights[window:window + size])
+                    score = similarity(own, self.sets[item])
+                    if score >= SIMILARITY and score > best.get(item, (0.0,))[0]:
+                        best[item] = score, window, size + SHINGLE - 1
         return best
 
 
