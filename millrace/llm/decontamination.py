@@ -55,6 +55,11 @@ def simhash(hashes: np.ndarray, weights: np.ndarray) -> np.uint64:
     return _pack((_signs(hashes) * weights[:, None]).sum(axis=0)[None])[0]
 
 
+def _among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``ordered``, which is not empty."""
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _distinct(hashes: np.ndarray, weights: np.ndarray) -> dict[int, int]:
     return dict(zip(hashes.tolist(), weights.tolist(), strict=True))
 
@@ -67,13 +72,14 @@ def similarity(a: dict[int, int], b: dict[int, int]) -> float:
 
 @dataclass
 class ItemIndex:
-    """Items by length in shingles: numbers in ``ids``, fingerprints and, for each Hamming block, the
-    items in order of the block's value."""
+    """Items by length in shingles: their numbers in ``ids`` and fingerprints, their shingles, and the
+    weight of the lightest; ``known`` has the shingles of all."""
 
     ids: list[int]
     sets: list[dict[int, int]]
     known: np.ndarray
     lengths: dict[int, tuple[np.ndarray, np.ndarray]]
+    shingles: dict[int, np.ndarray]
     least: dict[int, int]
 
     @classmethod
@@ -85,9 +91,10 @@ class ItemIndex:
             by_length.setdefault(len(hashes), []).append(n)
         prints = np.array([simhash(h, w) for _, h, w in shingled], np.uint64)
         sets = [_distinct(h, w) for _, h, w in shingled]
+        of_length = {k: distinct_sorted(np.concatenate([shingled[n][1] for n in v])) for k, v in by_length.items()}
         return cls([i for i, _, _ in shingled], sets,
-                   distinct_sorted(np.concatenate([np.empty(0, np.uint64), *(h for _, h, _ in shingled)])),
-                   {k: (np.array(v), prints[v]) for k, v in by_length.items()},
+                   distinct_sorted(np.concatenate([np.empty(0, np.uint64), *of_length.values()])),
+                   {k: (np.array(v), prints[v]) for k, v in by_length.items()}, of_length,
                    {k: min(sum(sets[n].values()) for n in v) for k, v in by_length.items()})
 
     def within_radius(self, length: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -125,14 +132,18 @@ class ItemIndex:
         best: dict[int, tuple[float, int, int]] = {}
         if not len(hashes) or not len(self.known):
             return best
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        hit = self.known[at] == hashes
-        if not hit.any():
+        hits = np.flatnonzero(_among(self.known, hashes))
+        if not len(hits):
             return best
-        shared = np.cumsum(np.append(0, weights * hit))
-        for length in self.lengths:
+        for length, shingles in self.shingles.items():
             size = min(length, len(hashes))
-            # What a window shares with an item weighs at most what it has of any item's shingles.
+            # What a window shares with an item weighs at most what it has of the shingles of all items as long.
+            own = hits[_among(shingles, hashes[hits])]
+            if weights[own].sum() < SIMILARITY * self.least[length] - 1e-6:
+                continue
+            shared = np.zeros(len(hashes) + 1, np.int64)
+            shared[own + 1] = weights[own]
+            shared = np.cumsum(shared)
             starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILARITY * self.least[length] - 1e-6)
             for some in np.split(starts, np.flatnonzero(np.diff(starts // STARTS_AT_ONCE)) + 1):
                 for window, item in self._near(length, size, some, hashes, weights):

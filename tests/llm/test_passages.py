@@ -15,7 +15,7 @@ def test_hamming_blocks_find_every_fingerprint_within_the_radius():
     for i in range(100):
         for bit in rng.choice(64, i % (RADIUS + 4), replace=False):
             prints[i] ^= np.uint64(1) << np.uint64(bit)
-    index = ItemIndex([], [], items[:0], {9: (np.arange(300), items)}, {})
+    index = ItemIndex([], [], items[:0], {9: (np.arange(300), items)}, {}, {})
     expected = {(w, i) for w in range(100) for i in range(300) if (int(prints[w]) ^ int(items[i])).bit_count() <= RADIUS}
     assert set(index.within_radius(9, prints)) == expected
 
