@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm.storage import stored
 from millrace.plans.tables import read_table
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = " \t\n\x0b\x0c\r"
+WORD = rf"[^{SPACE}]+"
 RUN = 5_000  # documents of a source that one task puts in order, about
 
 
@@ -156,6 +157,12 @@ def _cut(laid: DataFrame, block_words: int) -> DataFrame:
                           "words": F.least((F.col("block") + 1) * block_words, end) - first}))
 
 
+def word_count(text: str) -> Column:
+    """Number of words: each one, with the space after it, becomes one letter. This builds no list of them."""
+    letters = F.regexp_replace(F.btrim(text, F.lit(SPACE)), rf"[^{SPACE}]++[{SPACE}]*+", "w")
+    return F.coalesce(F.length(letters), F.lit(0)).cast("long")
+
+
 def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, most: float = 2.0, shards: int = 64,
                 seed: int = 1, with_text: bool = False) -> Mix:
     """Mix ``docs(doc_id, text, source)`` to ``share`` times its words.
@@ -164,8 +171,7 @@ def mix_sources(docs: DataFrame, block_words: int = 128, share: float = 1.5, mos
     being a source of its own, last. Documents without words take no part; repeated rows are
     documents of their own. Nothing is taken more than ``most`` times (a whole number of times, if a
     source reaches that). ``with_text`` adds the words of each piece, joined by one space."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    keyed = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("place"),
+    keyed = docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("place"),
                         *(["text"] if with_text else []))
     sized = stored(keyed.drop("text"), "document-sizes")
     runs = sized.count() // RUN + 1
