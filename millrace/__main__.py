@@ -4,6 +4,7 @@ Commands:
 
 * ``audit TABLES_DIR LOG``            audit every table named in TABLES_DIR/audit_rules.parquet and
                                       append the reports to the log at LOG
+                                      (``--table``: LOG names a catalog table, not a path)
 * ``csv-to-parquet SRC DST``          convert the release CSV export (declared string schema) to
                                       Parquet, replacing DST, and print the reconciliation row
 * ``count-keys SRC DST``              count text lines by first field and write key<TAB>count to DST
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     audit = sub.add_parser("audit")
     audit.add_argument("tables_dir")
     audit.add_argument("log")
+    audit.add_argument("--table", action="store_true")
     convert = sub.add_parser("csv-to-parquet")
     convert.add_argument("src")
     convert.add_argument("dst")
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"millrace-{args.command}")
     if args.command == "audit":
-        quality.audit_all_tables(spark, args.tables_dir, log_path=args.log, as_of=None).show(truncate=False)
+        log = {"log_table" if args.table else "log_path": args.log}
+        quality.audit_all_tables(spark, args.tables_dir, as_of=None, **log).show(truncate=False)
     elif args.command == "csv-to-parquet":
         loading.releases_csv_to_parquet(spark, args.src, args.dst, max_files=args.max_files)
         loading.releases_load_reconcile(spark, args.src, args.dst).show()

@@ -250,14 +250,22 @@ def audit_table(spark: SparkSession, tables_dir: str, table: str, as_of: str | N
     return quality.audit_report(read_table(spark, tables_dir, table), table, rules, as_of)
 
 
+def _append(report: DataFrame, log_path: str | None, log_table: str | None) -> None:
+    """Log to the named table if there is one, else to the path."""
+    if log_table:
+        audit_log.append_reports_to_table(report, log_table)
+    else:
+        audit_log.append_reports(report, log_path or work_path(report.sparkSession, "audit-log"))
+
+
 def table_quality_audit(spark: SparkSession, tables_dir: str, log_path: str | None = None,
-                        as_of: str | None = AS_OF) -> DataFrame:
+                        as_of: str | None = AS_OF, log_table: str | None = None) -> DataFrame:
     """Audit product_events and append its report to the audit log (created when missing).
 
     The report is checkpointed before the append, so the returned row is the row written and
     the audit is not recomputed."""
     report = audit_table(spark, tables_dir, "product_events", as_of).checkpoint(eager=True)
-    audit_log.append_reports(report, log_path or work_path(spark, "audit-log"))
+    _append(report, log_path, log_table)
     return report
 
 
@@ -304,7 +312,7 @@ FROM base, overall, top, consts, dk, dr, pri
 
 
 def audit_all_tables(spark: SparkSession, tables_dir: str, log_path: str | None = None,
-                     as_of: str | None = AS_OF, parallelism: int = 4) -> DataFrame:
+                     as_of: str | None = AS_OF, parallelism: int = 4, log_table: str | None = None) -> DataFrame:
     """Audit every table named in the rules and append one report row per table to the log.
 
     The tables are audited as concurrent Spark jobs (``parallelism`` at a time), each report
@@ -320,7 +328,7 @@ def audit_all_tables(spark: SparkSession, tables_dir: str, log_path: str | None
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(all_rules)))) as pool:
         reports = list(pool.map(audit, sorted(all_rules)))
     combined = reduce(DataFrame.unionByName, reports)
-    audit_log.append_reports(combined, log_path or work_path(spark, "audit-log"))
+    _append(combined, log_path, log_table)
     return combined
 
 

@@ -49,5 +49,14 @@ def append_reports(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     conform(report).write.format(fmt).mode("append").save(path)
 
 
+def append_reports_to_table(report: DataFrame, table: str, fmt: str = "parquet") -> None:
+    """Append report rows to the catalog table ``table``, matched by column name, creating the table
+    with the declared schema first."""
+    spark = report.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], AUDIT_LOG_SCHEMA).write.format(fmt).saveAsTable(table)
+    conform(report).select(spark.table(table).columns).write.insertInto(table)
+
+
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).schema(AUDIT_LOG_SCHEMA).load(path)

@@ -10,6 +10,7 @@ A task that is retried or recomputed repeats its requests, so the result should
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -33,11 +34,12 @@ def http_fetch(base_url: str, id_col: str = "character_id", timeout: float = 10.
     def fetch(request: dict[str, Any], attempt: int) -> Response:
         url = f"{base_url}{request[id_col]}"
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace"), None
-        except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", "replace"), f"HTTP {e.code}"
-        except (TimeoutError, urllib.error.URLError, OSError) as e:
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    return resp.status, resp.read().decode("utf-8", "replace"), None
+            except urllib.error.HTTPError as e:
+                return e.code, e.read().decode("utf-8", "replace"), f"HTTP {e.code}"
+        except (OSError, http.client.HTTPException) as e:  # no answer, or one that was cut off
             return None, None, f"{type(e).__name__}: {e}"
     return fetch
 

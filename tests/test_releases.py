@@ -123,3 +123,16 @@ def test_reconcile_reports_a_mismatch_as_data(spark):
     from millrace.plans.loading import reconcile_counts
     r = reconcile_counts(spark.range(5), spark.range(4)).collect()[0]
     assert (r.source_rows, r.destination_rows, r.matches) == (5, 4, False)
+
+
+def test_partly_loaded_files_are_named(spark, tmp_path):
+    from millrace.plans.loading import RELEASE_SCHEMA, releases_file_reconcile
+    header = ",".join(RELEASE_SCHEMA.fieldNames())
+    record = '"two\nlines"' + "," * (len(RELEASE_SCHEMA) - 1)
+    (tmp_path / "csv").mkdir()
+    for name, n in (("a", 3), ("b", 2), ("c", 0), ("d", 1)):
+        (tmp_path / "csv" / f"{name}.csv").write_text("\n".join([header, *[record] * n]) + "\n")
+    loaded = ["file:/in/a.csv"] * 3 + ["file:/in/b.csv"]
+    spark.createDataFrame([(p,) for p in loaded], "file_path string").write.parquet(str(tmp_path / "out"))
+    got = releases_file_reconcile(spark, str(tmp_path / "csv"), str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, got)) == [("a.csv", 3, 3, True), ("b.csv", 2, 1, False), ("c.csv", 0, 0, True), ("d.csv", 1, 0, False)]

@@ -49,3 +49,17 @@ def test_failures_report(spark):
                                      "body string, error string")
     got = {r.character_id: (r.n_attempts, r.n_failed, r.last_status, r.resolved) for r in fetch_failures(df).collect()}
     assert got == {2: (2, 1, 200, True), 5: (1, 1, 200, False)}
+
+
+def test_a_response_that_is_cut_off_becomes_data(monkeypatch):
+    import http.client
+    import urllib.request
+
+    from millrace.sources.rest import http_fetch
+
+    def cut_off(*_, **__):
+        raise http.client.IncompleteRead(b"{")
+
+    monkeypatch.setattr(urllib.request, "urlopen", cut_off)
+    status, body, error = http_fetch("https://example.org/")({"character_id": 1}, 1)
+    assert (status, body) == (None, None) and error.startswith("IncompleteRead")
