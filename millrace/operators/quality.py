@@ -1,7 +1,7 @@
 """Data-quality audit of a DataFrame.
 
 Every check is exposed on its own and all of them fuse into one report row. The report needs
-three to five passes over the table whatever its width:
+three passes over the table whatever its width, and a fourth if text columns may be constant:
 
 1. one global aggregate of fixed-width buffers only (so it runs as a code-generated hash
    aggregate): row count, per-column missing counts, non-NULL counts, minimum and maximum
@@ -12,8 +12,7 @@ three to five passes over the table whatever its width:
    candidates for being constant; their exact minimum and maximum are then compared in a pass
    that reads just those columns (usually none);
 2. a grouped count on the primary key (repeated key values);
-3. a grouped count of 128-bit row fingerprints, then an exact count over only the rows whose
-   fingerprint repeats (repeated rows; see ``operators.duplicates``).
+3. a grouped count on all columns (repeated rows).
 
 The grouped counts aggregate map-side before their shuffle, so one key or one row that makes up
 a large share of the table collapses before it reaches a single task.
@@ -301,10 +300,9 @@ def null_key_count(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Number of distinct whole rows present two or more times (fingerprints first, see
-    ``operators.duplicates``)."""
-    from millrace.operators.duplicates import duplicate_row_count as count_repeats
-    return count_repeats(df)
+    """Number of distinct whole rows present two or more times (NULL equals NULL, NaN equals NaN)."""
+    rows = df.groupBy(*[comparable(df, c).alias(f"c{i}") for i, c in enumerate(df.columns)]).count()
+    return rows.agg(F.count_if(F.col("count") > 1).alias("duplicate_rows"))
 
 
 def _explode(one_row: DataFrame, entries: list[Column], empty_schema: str) -> DataFrame:
@@ -456,7 +454,7 @@ def _status_expr(max_null_ratio: float) -> Column:
 
 def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str | None = None,
                  top_k: int = 5) -> DataFrame:
-    """The full audit as one 16-field row, in three to five passes over ``df`` (see the module docstring).
+    """The full audit as one 16-field row, in three or four passes over ``df`` (see the module docstring).
 
     ``as_of`` fixes the report time (ISO-8601 text); by default it is the current UTC time,
     taken when the report is built."""

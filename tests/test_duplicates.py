@@ -1,8 +1,6 @@
-"""Fingerprint-first duplicate handling equals plain exact grouping, on both of its paths."""
+"""Repeated rows: counted and dropped exactly, whatever NULLs, NaNs and signed zeros they hold."""
 
-import pytest
-
-from millrace.operators import duplicates
+from millrace.operators import quality, releases
 from tests.helpers import rows_of
 
 ROWS = [(1, "a", None, 0.0), (1, "a", None, -0.0), (1, None, "a", 0.0), (1, "a", None, float("nan")),
@@ -10,14 +8,15 @@ ROWS = [(1, "a", None, 0.0), (1, "a", None, -0.0), (1, None, "a", 0.0), (1, "a",
 SCHEMA = "k int, s string, t string, x double"
 
 
-@pytest.mark.parametrize("limit", [duplicates.MAX_BROADCAST, 0])
-def test_distinct_and_count_match_grouping(spark, limit):
+def test_repeats_are_counted_and_dropped(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    assert rows_of(duplicates.exact_distinct(df, max_broadcast=limit)) == rows_of(df.dropDuplicates())
-    assert duplicates.duplicate_row_count(df, max_broadcast=limit).collect()[0].duplicate_rows == 3
+    once = spark.createDataFrame([ROWS[i] for i in (0, 2, 3, 5, 8)], SCHEMA)
+    assert rows_of(releases.dedupe(df)) == rows_of(once)
+    assert quality.duplicate_row_count(df).collect()[0].duplicate_rows == 3
 
 
-def test_no_repeats_skips_the_row_shuffle(spark):
-    df = spark.createDataFrame([(i, str(i), None, None) for i in range(50)], SCHEMA)
-    assert duplicates.exact_distinct(df) is df
-    assert duplicates.duplicate_row_count(df).collect()[0].duplicate_rows == 0
+def test_tables_without_repeats(spark):
+    for n in (50, 0):
+        df = spark.createDataFrame([(i, str(i), None, None) for i in range(n)], SCHEMA)
+        assert releases.dedupe(df).count() == n
+        assert quality.duplicate_row_count(df).collect()[0].duplicate_rows == 0
