@@ -6,7 +6,8 @@ in full and the others are ``revisit`` records that refer to it.
 Reading: an archive is split at every occurrence of the version line, so tasks can start anywhere
 in a file, but a payload may hold that line too. Each occurrence is a candidate record whose header
 gives the offset of its successor. Pointer jumping from the start of each file finds the candidates
-that the chain reaches in a logarithmic number of rounds; the others are payload.
+that the chain reaches in a logarithmic number of rounds; the others are payload. The archives are
+scanned once: where Spark splits them can change from scan to scan, as it follows the number of cores.
 """
 
 from __future__ import annotations
@@ -93,9 +94,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     target_uri, payload_digest, payload)``, the payload being the block without its HTTP header.
     Bytes that no record chain from the start of a file reaches are left out."""
     length = F.expr("try_cast(length_text AS long)")
-    found = stored(_pieces(spark, path).select("file", "split", "at", F.octet_length("piece").alias("bytes"),
-                                               _header_bytes().alias("header"),
-                                               _header_field("Content-Length").alias("length_text"))
+    scanned = stored(_pieces(spark, path), "warc-pieces", compression="zstd")
+    found = stored(scanned.select("file", "split", "at", F.octet_length("piece").alias("bytes"), _header_bytes().alias("header"),
+                                  _header_field("Content-Length").alias("length_text"))
                    .withColumn("length", length).drop("length_text"), "warc-candidates")
     in_file = Window.partitionBy("file").orderBy("split")
     splits = stored(found.groupBy("file", "split").agg(F.sum(F.col("bytes") + len(VERSION_LINE)).alias("all"))
@@ -115,10 +116,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     others = stored(owned.withColumn("pieces", pieces).where("pieces > 1 OR record IS NULL"), "warc-split-records")
     place = ["file", "split", "at"]
     bases = splits.withColumn("base", F.col("base") - len(VERSION_LINE))
-    single = (_pieces(spark, path).join(others, place, "left_anti").join(bases, ["file", "split"])
+    single = (scanned.join(others, place, "left_anti").join(bases, ["file", "split"])
               .select("file", (F.col("base") + F.col("at")).alias("record"), "piece"))
     parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "piece"))), lambda p: p["piece"].cast("string"))
-    joined = (_pieces(spark, path).join(others.where("record IS NOT NULL"), place).groupBy("file", "record")
+    joined = (scanned.join(others.where("record IS NOT NULL"), place).groupBy("file", "record")
               .agg(F.array_join(parts, VERSION_LINE).cast("binary").alias("piece")))
     whole = single.unionByName(joined)
     block = F.substr("piece", _header_bytes() + 1, _header_field("Content-Length").cast("int"))

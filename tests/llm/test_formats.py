@@ -48,6 +48,20 @@ def test_archives_with_record_marks_inside_payloads_read_back(spark, tmp):
     assert payloads == {name(i): "" if name(i) in revisits else h or "" for i, _, h in pages}
 
 
+def test_archives_read_whole_when_the_splits_change_meanwhile(spark, tmp):
+    pages = [(i, f"http://x/{i}", f"page {i} " * i + VERSION_LINE * (i % 2)) for i in range(60)]
+    write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{tmp}/warc")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "900")
+        records = read_warc(spark, f"{tmp}/warc")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1300")
+        found = records.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["record_id"], bytes(r["payload"]).decode()) for r in found) == sorted((f"<urn:page:{i}>", h) for i, _, h in pages)
+
+
 def test_empty_archive(spark, tmp):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp}/warc")
     assert read_warc(spark, f"{tmp}/warc").count() == 0
