@@ -19,7 +19,13 @@ from millrace.plans.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title".split())  # hold text only, up to their end tag
-UNSEEN = set("head script style template noscript title iframe object svg math datalist".split())
+UNSEEN = set("head script style template noscript title iframe object datalist".split())
+IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes script style template".split())
+# Drawings and formulas: what they never show, where HTML goes on inside them, and HTML tags that end them.
+UNDRAWN = set("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml mphantom".split())
+HTML_INSIDE = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+HTML_ONLY = set("""b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing
+    menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var""".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())  # with a blank line around
 BLOCKS = SPACED | set("""address article aside body center dd details dialog div dt fieldset figcaption footer
     form header html legend li main nav option search section summary tr caption""".split())
@@ -38,6 +44,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
+_SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
+_CDATA = "<![CDATA["
 
 
 @dataclass(eq=False, slots=True)
@@ -45,6 +53,15 @@ class Element:
     tag: str
     attributes: str = ""
     children: list[Element | str] = field(default_factory=list)
+    kind: str = ""  # "svg" for parts of a drawing, "text" for its text, "math" for parts of a formula
+
+
+def _kind(tag: str, parent: Element) -> str:
+    if tag in ("svg", "math"):
+        return tag
+    if not parent.kind or parent.tag in HTML_INSIDE:
+        return ""
+    return "text" if tag == "text" and parent.kind == "svg" else parent.kind
 
 
 def parse(html: str) -> Element:
@@ -59,31 +76,47 @@ def parse(html: str) -> Element:
             if open_[i].tag in limits:
                 return None
 
+    def add(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip(" \t\r\n\f"):
+            close({"head"}, set())
+        open_[-1].children.append(text)
+
     at = 0
     while token := _TOKEN.search(html, at):
         if token.start() > at:
-            open_[-1].children.append(unescape(html[at:token.start()]))
+            add(unescape(html[at:token.start()]))
         at = token.end()
         if token[2] is None:
+            if open_[-1].kind and html.startswith(_CDATA, token.start()):
+                end = html.find("]]>", token.start())
+                add(html[token.start() + len(_CDATA):end if end >= 0 else len(html)])
+                at = end + 3 if end >= 0 else len(html)
             continue
         tag = token[2].lower()
         if token[1]:
             close({tag}, {"table"} if tag not in BLOCKS else set())
             continue
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            close({"head"}, set())
+        while tag in HTML_ONLY and _kind(tag, open_[-1]):
+            open_.pop()
         if tag in BLOCKS:
             close({"p"}, CELLS | {"table", "button"})
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
-        element = Element(tag, token[3])
+        element = Element(tag, token[3], kind=_kind(tag, open_[-1]))
         open_[-1].children.append(element)
-        if tag in RAW:
+        if element.kind:
+            if not token[3].endswith("/") or _SLASH_IN_VALUE.search(token[3]):
+                open_.append(element)
+        elif tag in RAW:
             end = re.compile(rf"</{tag}[^>]*>|\Z", re.I).search(html, at)
             element.children.append(unescape(html[at:end.start()]) if tag == "textarea" else html[at:end.start()])
             at = end.end()
         elif tag not in VOID:
             open_.append(element)
     if at < len(html):
-        open_[-1].children.append(unescape(html[at:]))
+        add(unescape(html[at:]))
     return open_[0]
 
 
@@ -92,13 +125,14 @@ def _attributes(element: Element) -> dict[str, str]:
 
 
 def _visible(element: Element) -> bool:
-    if element.tag in UNSEEN:
+    if element.tag in UNSEEN or element.kind and element.tag in UNDRAWN:
         return False
     if not element.attributes.strip(" /"):
         return True
     found = _attributes(element)
     return not ("hidden" in found or _HIDING_STYLE.search(found.get("style", ""))
-                or element.tag == "input" and found.get("type", "").lower() == "hidden")
+                or element.tag == "input" and found.get("type", "").lower() == "hidden"
+                or element.kind and (found.get("display") == "none" or found.get("visibility") in ("hidden", "collapse")))
 
 
 class _Page:
@@ -176,9 +210,13 @@ def render(root: Element) -> str:
             elif tag in ("img", "input"):
                 found = _attributes(node)
                 page.write(found.get("alt" if tag == "img" else "value", ""))
+            elif tag == "text" and node.kind:
+                page.space = True
             todo.append((node, kept, True))
             kept = kept or tag in ("pre", "textarea")
-            todo.extend((child, kept, False) for child in reversed(node.children))
+            # A drawing shows the characters of its text elements only.
+            todo.extend((child, kept, False) for child in reversed(node.children)
+                        if node.kind != "svg" or node.tag == "foreignobject" or isinstance(child, Element))
             continue
         if tag in CELLS and tables:
             tables[-1][-1].append(pages.pop().text())
@@ -188,6 +226,8 @@ def render(root: Element) -> str:
             lists.pop()
         elif tag == "li":
             page.mark = ""
+        elif tag == "text" and node.kind:
+            page.space = True
         if tag in BLOCKS:
             page.break_line(2 if tag in SPACED and not (lists and tag in ("ul", "ol")) else 1)
     return pages[0].text()

@@ -87,6 +87,21 @@ def test_hidden_text_and_broken_markup():
     assert text_of("<table></table><td>cell</td></table>x<li>y</ul>") == "cellx\n- y"  # stray cell tags count for nothing
 
 
+def test_content_ends_a_head_left_open():
+    assert text_of("<html><head><title>t</title><meta charset=utf-8>\n<p>one<p>two") == "one\n\ntwo"
+    assert text_of("<head><title>t</title> plain <b>text</b>") == "plain text"
+    assert text_of("<head><noscript><img alt=no></noscript><script>no</script><style>no</style></head>yes") == "yes"
+
+
+def test_drawings_and_formulas():
+    assert text_of("<div>a<svg/>b<math />c</div>d") == "abc\nd"
+    assert text_of('<svg viewBox="0 0 1 1"><title>no<desc>no</desc></title>no<g><path d="M0"/><text x=1>one</text>'
+                   "<text>t<tspan>wo</tspan></text></g><style/></svg>end") == "one two end"
+    assert text_of("<svg><defs><text>no</text></defs><text display='none'>no</text><text><![CDATA[a<b>c]]></text></svg>") == "a<b>c"
+    assert text_of("<svg><foreignObject><p>in</p></foreignObject></svg><svg><g><p>out") == "in\n\nout"
+    assert text_of("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> is") == "x=2 is"
+
+
 def test_extraction_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "<p>a", None), (2, "b", "x")], "page_id long, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect()), key=str) == [(1, ""), (2, ""), (2, "b"), (None, "a")]
