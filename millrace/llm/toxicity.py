@@ -1,10 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words and word beginnings whose presence depends on the label form the vocabulary; beginnings catch
-inflected forms. Documents and examples are TF-IDF
-vectors over it, and a document's nearest examples by cosine vote on its score with their similarity.
-The search is exact: examples lie in blocks, the index holds each word's largest weight in each
-block, and only blocks whose bound can still change the result are scored.
+Documents and examples are TF-IDF vectors over all words and word beginnings of the examples;
+beginnings catch inflected forms. Terms weigh more the more their presence depends on the label. A
+document's nearest examples by cosine vote on its score with their similarity. The search is exact.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,12 +24,10 @@ from millrace.llm.storage import load_model, send_model, stored
 from millrace.plans.tables import read_table
 
 EXAMPLES_PER_LABEL = 5_000  # labelled texts of either label that the scorer learns from, at most about
-VOCABULARY = 2_000          # terms with the strongest evidence
-FALSE_TERMS = 0.01          # share of the vocabulary that may owe its place to chance
+LEAST_SAY = 0.02            # weight of terms that tell nothing about the label
 BEGINNINGS = (4, 5, 6)      # characters of the word beginnings that are terms
 NEIGHBOURS = 15
-PRIOR_VOTE = 1.0            # weight of the rate among texts without any term
-BLOCK = 64
+PRIOR_VOTE = 1.0            # weight of the rate of toxic labels
 REJECTED = 0.7
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -48,12 +44,13 @@ def _terms(word: str) -> list[str]:
 
 @dataclass
 class ToxicityScorer:
-    """Examples as an inverted index with block maxima. ``postings[word]`` holds example numbers and
-    weights in ascending order, and where each block starts in them."""
+    """Examples as an inverted index. ``postings[term]`` holds the numbers of the examples with the
+    term in ascending order, its weights in them and, of common terms, also the weights in all examples."""
 
     idf: dict[str, float]
-    postings: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    maxima: dict[str, np.ndarray]
+    numbers: np.ndarray  # of the examples, term after term in the order of idf
+    weights: np.ndarray
+    edges: np.ndarray    # where each term starts in both
     ids: np.ndarray
     toxic: np.ndarray
     worth: np.ndarray
@@ -65,28 +62,33 @@ class ToxicityScorer:
     def __reduce__(self):
         return ToxicityScorer, tuple(getattr(self, f.name) for f in fields(self))
 
+    @cached_property
+    def postings(self) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+        numbers, edges, size = self.numbers.astype(np.intp), self.edges.tolist(), len(self.ids)
+        found = {}
+        for term, a, b in zip(self.idf, edges[:-1], edges[1:], strict=True):
+            common = b - a > size / 6  # adding whole rows is faster then
+            row = np.bincount(numbers[a:b], self.weights[a:b], size) if common else None
+            found[term] = numbers[a:b], self.weights[a:b], row
+        return found
+
     def vector(self, found: Counter) -> dict[str, float]:
-        weights = {w: (1 + np.log(n)) * self.idf[w] for w, n in sorted(found.items())}
-        norm = np.sqrt(sum(x * x for x in weights.values()))
-        return {w: x / norm for w, x in weights.items()}
+        weights = (1 + np.log(np.array(list(found.values()), float))) * np.array([self.idf[w] for w in found])
+        return dict(zip(found, (weights / np.sqrt(weights @ weights)).tolist(), strict=True)) if found else {}
 
     def nearest(self, vector: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the nearest examples, best first; of equals the first ones that are found."""
-        bounds = sum(x * self.maxima[w] for w, x in vector.items())
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] <= cosines[-1] + 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for w, x in vector.items():
-                numbers, weights, starts = self.postings[w]
-                own = slice(starts[block], starts[block + 1])
-                scores[numbers[own] - block * BLOCK] += x * weights[own]
-            hit = np.flatnonzero(scores)
-            best, cosines = np.append(best, hit + block * BLOCK), np.append(cosines, scores[hit])
-            order = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        scores = np.zeros(len(self.ids))
+        for w, x in vector.items():
+            numbers, weights, row = self.postings[w]
+            if row is None:
+                scores[numbers] += x * weights
+            else:
+                scores += x * row
+        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
+        best = best[np.lexsort((best, -scores[best]))]
+        best = best[scores[best] > 0]
+        return best, scores[best]
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         vector = self.vector(Counter(chain.from_iterable(map(self.terms, _words(text)))))
@@ -99,9 +101,9 @@ class ToxicityScorer:
                        for i, c in zip(best[:3], cosines[:3], strict=True)]
 
 
-def _vocabulary(sample: DataFrame) -> list[str]:
-    """Terms that depend on the label. A large-deviation bound on the label's share among a term's
-    texts gives the chance of such counts; terms enter while the expected share of false ones is low."""
+def _term_weights(sample: DataFrame) -> dict[str, float]:
+    """Every term of the sample with its inverse document frequency, scaled by how much its presence
+    tells about the label. A large-deviation bound gives the chance of such counts in a term that tells nothing."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
 
@@ -120,17 +122,16 @@ def _vocabulary(sample: DataFrame) -> list[str]:
 
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(size) < 2:
-        return []
-    rate = F.lit(size[1] / (size[0] + size[1]))
-    counts = stored(sample.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long").groupBy("term")
-                    .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 2"), "terms")
-    n = F.col("clean") + F.col("toxic")
-    part = lambda k, expected: F.when(k > 0, k * F.log(k / n / expected)).otherwise(0.0)
-    top = (counts.select("term", (part(F.col("toxic"), rate) + part(F.col("clean"), 1 - rate)).alias("evidence"))
-           .orderBy(F.desc("evidence"), "term").limit(VOCABULARY).collect())
-    chance = np.exp([-r["evidence"] for r in top])
-    passed = np.flatnonzero(chance <= FALSE_TERMS * np.arange(1, len(top) + 1) / max(1, counts.count()))
-    return [r["term"] for r in top[:passed.max(initial=-1) + 1]]
+        return {}
+    counts = (sample.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long").groupBy("term")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas().sort_values("term"))
+    clean, toxic = counts["clean"].to_numpy(float), counts["toxic"].to_numpy(float)
+    n, rate = clean + toxic, size[1] / (size[0] + size[1])
+    part = lambda k, expected: k * np.log(np.maximum(k, 1) / n / expected)
+    chance = np.exp(-np.maximum(0, part(toxic, rate) + part(clean, 1 - rate)))
+    odds = np.log((toxic + rate) / rate) - np.log((clean + 1 - rate) / (1 - rate))
+    weights = (np.log((1 + size[0] + size[1]) / (1 + n)) + 1) * (LEAST_SAY + np.abs(odds) * (1 - chance))
+    return dict(zip(counts["term"], weights.tolist(), strict=True))
 
 
 def _lowest_shingle(text: str) -> Column:
@@ -157,50 +158,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityScorer:
     sample = stored(rows_with_ids(docs.select("doc_id", "text"), chosen).join(chosen, "doc_id").where("text IS NOT NULL")
                     .groupBy(_lowest_shingle("text").alias("alike"), "toxic").agg(F.min_by("text", "doc_id").alias("text"),
                                                                          F.min("doc_id").alias("doc_id")), "labelled-texts")
-    vocabulary = _vocabulary(sample)
+    idf = _term_weights(sample)
+    sent = send_model(docs.sparkSession, {t: i for i, t in enumerate(idf)})
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known_terms = set(vocabulary)
+        place = load_model(sent)
         for frame in frames:
-            found = [Counter(t for w in _words(x) for t in _terms(w) if t in known_terms) for x in frame["text"]]
+            found = [Counter(place[t] for w in _words(x) for t in _terms(w)) for x in frame["text"]] if place else [{}] * len(frame)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"],
                                 "terms": [list(c) for c in found], "times": [list(c.values()) for c in found]})
 
     examples = (sample.select("doc_id", "text", "toxic")
-                .mapInPandas(vectors, "doc_id long, toxic int, terms array<string>, times array<long>").toPandas())
-    return _index(examples, vocabulary, {t: 1 / s for t, s in share.items()}, rows)
-
-
-def _index(examples: pd.DataFrame, vocabulary: list[str], worth: dict[int, float], rows: dict[int, int]) -> ToxicityScorer:
-    df = Counter(w for words in examples["terms"] for w in words)
-    idf = {w: float(np.log((1 + len(examples)) / (1 + df[w])) + 1) for w in vocabulary if df[w]}
-    weight = examples["toxic"].map(worth).to_numpy(float) if len(examples) else np.empty(0)
-    silent = np.array([not len(w) for w in examples["terms"]], bool)
-    total = weight[silent].sum()
-    prior = (float(weight[silent] @ examples["toxic"].to_numpy()[silent] / total) if total
-             else rows.get(1, 0) / max(1, sum(rows.values())))
-    # Examples with the same leading word lie together, which keeps the block maxima tight.
-    used = examples[~silent].assign(weight=weight[~silent], first=[max(w, key=lambda x: (idf[x], x)) for w in examples["terms"][~silent]])
-    used = used.sort_values(["first", "doc_id"], kind="stable").reset_index(drop=True)
-    scorer = ToxicityScorer(idf, {}, {}, used["doc_id"].to_numpy(np.int64), used["toxic"].to_numpy(np.int64),
-                            used["weight"].to_numpy(float), prior)
-    entries: dict[str, list[tuple[int, float]]] = {w: [] for w in idf}
-    for i, (words, times) in enumerate(zip(used["terms"], used["times"], strict=True)):
-        for w, x in scorer.vector(Counter(dict(zip(words, times, strict=True)))).items():
-            entries[w].append((i, x))
-    edges = np.arange(0, len(used) + BLOCK, BLOCK)
-    for w, pairs in entries.items():
-        numbers, weights = np.array([i for i, _ in pairs], np.int64), np.array([x for _, x in pairs])
-        starts = np.searchsorted(numbers, edges)
-        scorer.postings[w] = numbers, weights, starts
-        scorer.maxima[w] = np.array([weights[a:b].max(initial=0) for a, b in zip(starts[:-1], starts[1:], strict=True)])
-    return scorer
+                .mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, times array<int>").toPandas())
+    return _index(examples, idf, {t: 1 / s for t, s in share.items()}, rows)
+
+
+def _index(examples: pd.DataFrame, idf: dict[str, float], worth: dict[int, float], rows: dict[int, int]) -> ToxicityScorer:
+    prior = rows.get(1, 0) / max(1, sum(rows.values()))
+    used = examples[np.array([len(t) > 0 for t in examples["terms"]], bool)].sort_values("doc_id", kind="stable")
+    sizes = used["terms"].map(len).to_numpy(int)
+    terms = np.concatenate([np.empty(0, np.int32), *used["terms"]]).astype(np.int32)
+    weights = 1 + np.log(np.concatenate([np.empty(0, np.int32), *used["times"]]))
+    weights *= np.array(list(idf.values()), float)[terms]
+    number = np.repeat(np.arange(len(used), dtype=np.int32), sizes)
+    weights /= np.sqrt(np.bincount(number, weights ** 2))[number]
+    order = np.argsort(terms, kind="stable")
+    edges = np.append(0, np.cumsum(np.bincount(terms, minlength=len(idf))))
+    return ToxicityScorer(idf, number[order], weights[order], edges, used["doc_id"].to_numpy(np.int64),
+                          used["toxic"].to_numpy(np.int64), used["toxic"].map(worth).to_numpy(float), prior)
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     """``(doc_id, score, neighbours)`` for every row: the score from 0 to 1 and the nearest examples as evidence.
-    Texts without any word of the vocabulary, NULL and empty ones included, get the rate of toxic
-    labels among such examples."""
+    Texts without any word of the examples, NULL and empty ones included, get the rate of toxic labels."""
     sent = send_model(docs.sparkSession, scorer)  # bounded by the numbers of examples and terms
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

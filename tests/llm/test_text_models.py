@@ -39,6 +39,17 @@ def test_nearest_examples_equal_a_full_scan_and_scores_separate(spark):
     assert {r["doc_id"] for r in without_toxic(more, scorer).collect()} == {2, 3, None}
 
 
+def test_rare_toxic_wording_is_found(spark):
+    # Every toxic text has a rude word made up for the test that only three other texts share.
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(80)]
+    rude = ["zq" + c * 4 for c in "abcdefghijklmno"]
+    docs = [(i, " ".join(rng.choices(plain, k=20) + [rude[i // 4 % 15]] * (i % 4 == 0)), None, None) for i in range(240)]
+    scorer = fit_toxicity(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int"))
+    more = spark.createDataFrame([(i, f"{plain[i]} {rude[i]}", None, None) for i in range(15)] + [(99, " ".join(plain[:9]), None, None)], DOCS)
+    assert {r["doc_id"] for r in score_toxicity(more, scorer).where("score >= 0.7").collect()} == set(range(15))
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     docs = spark.createDataFrame([(1, "a b", None, None)], DOCS)
     scorer = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
