@@ -2,24 +2,25 @@
 
 Documents and examples are TF-IDF vectors over all words and word beginnings of the examples;
 beginnings catch inflected forms. Terms weigh more the more their presence depends on the label. A
-document's nearest examples by cosine vote on its score with their similarity. The search is exact.
+document's nearest examples by cosine vote on its score with their similarity. The search is exact:
+examples lie in blocks, and the greatest weight that a term has in a block bounds what it can add to
+the cosines there, so only blocks whose bound reaches the neighbours found so far are opened.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import cached_property
+from itertools import batched, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from xxhash import xxh3_64_intdigest
 
 from millrace.llm.ids import rows_with_ids
-from millrace.llm.shingles import shingle_set
 from millrace.llm.storage import load_model, send_model, stored
 from millrace.plans.tables import read_table
 
@@ -27,165 +28,239 @@ EXAMPLES_PER_LABEL = 5_000  # labelled texts of either label that the scorer lea
 LEAST_SAY = 0.02            # weight of terms that tell nothing about the label
 BEGINNINGS = (4, 5, 6)      # characters of the word beginnings that are terms
 NEIGHBOURS = 15
-PRIOR_VOTE = 1.0            # weight of the rate of toxic labels
+PRIOR_VOTE = 1.0            # the rate of toxic labels votes like so many neighbours of cosine 1
 REJECTED = 0.7
+BLOCK = 32                  # examples in a block
+COMMON = 1 / 24             # part of the examples that share a common term, at least
+TEXTS = 256                 # texts scored together
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def _words(text: str | None) -> list[str]:
-    return _LETTERS.findall(text.lower()) if text else []
+def word_terms(word: str) -> list[int]:
+    """Hashes of the word itself, marked as whole, and of its beginnings."""
+    return [xxh3_64_intdigest(t.encode("utf-8", "replace")) for t in (word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word)))]
 
 
-def _terms(word: str) -> list[str]:
-    """The word itself, marked as whole, and its beginnings."""
-    return [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
+def text_terms(text: str | None, terms: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms of a text in ascending order and how often each occurs; ``terms`` gives those of a word."""
+    found = [terms[w] for w in _LETTERS.findall(text.lower())] if text else []
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    ordered = np.sort(np.concatenate(found))
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
+    return ordered[starts], np.diff(np.append(starts, len(ordered)))
+
+
+class TermsOfWords(dict):
+    """Terms of each word, as hashes or, with the sorted hashes of the known terms, as their places there."""
+
+    def __init__(self, keys: np.ndarray | None = None, size: int = 300_000) -> None:
+        super().__init__()
+        self.keys, self.size = keys, size
+
+    def __missing__(self, word: str) -> np.ndarray:
+        terms = np.array(word_terms(word), np.uint64)
+        if self.keys is not None:
+            at = np.searchsorted(self.keys, terms)
+            terms = at[self.keys[np.minimum(at, len(self.keys) - 1)] == terms] if len(self.keys) else at[:0]
+        if len(self) >= self.size:
+            self.clear()
+        self[word] = terms
+        return terms
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in one array."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 @dataclass
 class ToxicityScorer:
-    """Examples as an inverted index. ``postings[term]`` holds the numbers of the examples with the
-    term in ascending order, its weights in them and, of common terms, also the weights in all examples."""
+    """Examples as an inverted index with block maxima.
 
-    idf: dict[str, float]
-    numbers: np.ndarray  # of the examples, term after term in the order of idf
+    The postings of all terms follow each other, each term's by example. Those of one term in one block
+    of examples are a cell: ``cells`` has where each term's cells start, ``cell_block`` and ``cell_top``
+    their blocks and greatest weights, and ``edges`` where the postings of each start."""
+
+    keys: np.ndarray       # hashes of the terms, ascending
+    idf: np.ndarray
+    numbers: np.ndarray    # of the examples
     weights: np.ndarray
-    edges: np.ndarray    # where each term starts in both
+    cells: np.ndarray
+    cell_block: np.ndarray
+    cell_top: np.ndarray
+    edges: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    worth: np.ndarray
+    worth: np.ndarray      # labelled rows that each example stands for
     prior: float
 
     def __post_init__(self) -> None:
-        self.terms = lru_cache(200_000)(lambda word: [t for t in _terms(word) if t in self.idf])
+        self.terms = TermsOfWords(self.keys)
 
     def __reduce__(self):
         return ToxicityScorer, tuple(getattr(self, f.name) for f in fields(self))
 
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Places of a text's known terms and their weights, of length 1 together."""
+        terms, times = text_terms(text, self.terms)
+        weights = (1 + np.log(times)) * self.idf[terms]
+        return terms, weights / np.sqrt(weights @ weights) if len(terms) else weights
+
     @cached_property
-    def postings(self) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-        numbers, edges, size = self.numbers.astype(np.intp), self.edges.tolist(), len(self.ids)
-        found = {}
-        for term, a, b in zip(self.idf, edges[:-1], edges[1:], strict=True):
-            common = b - a > size / 6  # adding whole rows is faster then
-            row = np.bincount(numbers[a:b], self.weights[a:b], size) if common else None
-            found[term] = numbers[a:b], self.weights[a:b], row
-        return found
-
-    def vector(self, found: Counter) -> dict[str, float]:
-        weights = (1 + np.log(np.array(list(found.values()), float))) * np.array([self.idf[w] for w in found])
-        return dict(zip(found, (weights / np.sqrt(weights @ weights)).tolist(), strict=True)) if found else {}
-
-    def nearest(self, vector: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the nearest examples, best first; of equals the first ones that are found."""
-        scores = np.zeros(len(self.ids))
-        for w, x in vector.items():
-            numbers, weights, row = self.postings[w]
-            if row is None:
-                scores[numbers] += x * weights
-            else:
-                scores += x * row
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
-        best = best[np.lexsort((best, -scores[best]))]
-        best = best[scores[best] > 0]
-        return best, scores[best]
-
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        vector = self.vector(Counter(chain.from_iterable(map(self.terms, _words(text)))))
-        if not vector:
-            return self.prior, []
-        best, cosines = self.nearest(vector)
-        votes = cosines * self.worth[best]
-        score = (float(votes @ self.toxic[best]) + PRIOR_VOTE * self.prior) / (float(votes.sum()) + PRIOR_VOTE)
-        return score, [{"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
-                       for i, c in zip(best[:3], cosines[:3], strict=True)]
-
-
-def _term_weights(sample: DataFrame) -> dict[str, float]:
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the terms that many examples share in a matrix of their weights (-1: not there), and
+        that matrix, with a column for each example and zeros up to whole blocks."""
+        uses = np.diff(self.edges[self.cells])
+        row = np.where(uses > COMMON * len(self.ids), 0, -1)
+        row[row == 0] = np.arange(np.count_nonzero(row == 0))
+        matrix = np.zeros((row.max(initial=-1) + 1, -(-len(self.ids) // BLOCK) * BLOCK), np.float32)
+        owner = np.repeat(row, uses)
+        matrix[owner[owner >= 0], self.numbers[owner >= 0]] = self.weights[owner >= 0]
+        return row, matrix
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the numbers and cosines of its nearest examples, best first; of equals the one
+        with the smaller number.
+
+        Common terms are added up for all examples at once. What is left can only raise a cosine, so it is
+        looked up just in blocks that could still reach the neighbours found by then."""
+        row, matrix = self.common
+        shared = np.zeros((len(vectors), len(matrix)), np.float32)
+        for i, (terms, weights) in enumerate(vectors):
+            at = row[terms]
+            shared[i, at[at >= 0]] = weights[at >= 0]
+        cosines = shared @ matrix
+        tops = cosines.reshape(len(vectors), -1, BLOCK).max(-1)
+        for (terms, weights), scores, bounds in zip(vectors, cosines, tops, strict=True):
+            rare = row[terms] < 0
+            self._add_rare(terms[rare], weights[rare], scores, bounds)
+            least = max(self._least(scores), np.finfo(np.float32).tiny)
+            best = np.flatnonzero(scores >= least)
+            best = best[np.lexsort((best, -scores[best]))][:NEIGHBOURS]
+            yield best, scores[best].astype(float)
+
+    @staticmethod
+    def _least(scores: np.ndarray) -> float:
+        return np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0.0
+
+    def _add_rare(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, bounds: np.ndarray) -> None:
+        sizes = self.cells[terms + 1] - self.cells[terms]
+        cells, weight = _runs(self.cells[terms], sizes), np.repeat(weights, sizes)
+        block = self.cell_block[cells]
+        bounds = bounds + np.bincount(block, weight * self.cell_top[cells], len(bounds))
+        open_ = (bounds >= self._least(scores) * (1 - 1e-5))[block]  # rounding must not hide a neighbour
+        cells, weight = cells[open_], weight[open_]
+        sizes = self.edges[cells + 1] - self.edges[cells]
+        postings = _runs(self.edges[cells], sizes)
+        scores += np.bincount(self.numbers[postings], np.repeat(weight, sizes) * self.weights[postings], len(scores)).astype(np.float32)
+
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[dict]]]:
+        """The score of each text and its nearest examples."""
+        for some in batched(texts, TEXTS):
+            vectors = [self.vector(t) for t in some]
+            for (terms, _), (best, cosines) in zip(vectors, self.nearest(vectors) if len(self.ids) else repeat((None, None))):
+                if not len(terms):
+                    yield self.prior, []
+                    continue
+                yield _voted(cosines, self.worth[best], self.toxic[best], self.prior), [
+                    {"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
+                    for i, c in zip(best[:3], cosines[:3], strict=True)]
+
+
+def _voted(cosines: np.ndarray, worth: np.ndarray, toxic: np.ndarray, prior: float) -> float:
+    """The neighbours' and the prior's vote. The prior counts as much as a usual neighbour, so that the
+    number of rows that examples stand for does not sharpen the score."""
+    votes, prior_vote = cosines * worth, PRIOR_VOTE * float(worth.mean())
+    return (float(votes @ toxic) + prior_vote * prior) / (float(votes.sum()) + prior_vote)
+
+
+def _term_weights(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Every term of the sample with its inverse document frequency, scaled by how much its presence
     tells about the label. A large-deviation bound gives the chance of such counts in a term that tells nothing."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-
-        def counted() -> pd.DataFrame:
-            terms = list(seen[0] | seen[1])
-            out = pd.DataFrame({"term": terms, "clean": [seen[0][t] for t in terms], "toxic": [seen[1][t] for t in terms]})
-            seen[0].clear(), seen[1].clear()
-            return out
+    def counted(found: list[np.ndarray], toxic: list[int]) -> pd.DataFrame:
+        terms, place = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_inverse=True)
+        label = np.repeat(np.array(toxic, float), list(map(len, found)))
+        bad = np.bincount(place, label, len(terms)).astype(int)
+        return pd.DataFrame({"term": terms.view(np.int64), "clean": np.bincount(place, minlength=len(terms)) - bad, "toxic": bad})
 
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_word = TermsOfWords()
         for frame in frames:
-            for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
-                seen[toxic].update({t for w in set(_words(text)) for t in _terms(w)})
-                if len(seen[0]) + len(seen[1]) > 300_000:
-                    yield counted()
-        yield counted()
+            for some in range(0, len(frame), 500):
+                part = frame.iloc[some:some + 500]
+                yield counted([text_terms(t, of_word)[0] for t in part["text"]], part["toxic"].tolist())
 
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(size) < 2:
-        return {}
-    counts = (sample.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long").groupBy("term")
-              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas().sort_values("term"))
-    clean, toxic = counts["clean"].to_numpy(float), counts["toxic"].to_numpy(float)
+        return np.empty(0, np.uint64), np.empty(0)
+    counts = (sample.select("text", "toxic").mapInPandas(count, "term long, clean long, toxic long").groupBy("term")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    keys = counts["term"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    clean, toxic = (counts[c].to_numpy().astype(float)[order] for c in ("clean", "toxic"))
     n, rate = clean + toxic, size[1] / (size[0] + size[1])
     part = lambda k, expected: k * np.log(np.maximum(k, 1) / n / expected)
     chance = np.exp(-np.maximum(0, part(toxic, rate) + part(clean, 1 - rate)))
     odds = np.log((toxic + rate) / rate) - np.log((clean + 1 - rate) / (1 - rate))
-    weights = (np.log((1 + size[0] + size[1]) / (1 + n)) + 1) * (LEAST_SAY + np.abs(odds) * (1 - chance))
-    return dict(zip(counts["term"], weights.tolist(), strict=True))
-
-
-def _lowest_shingle(text: str) -> Column:
-    """A key that near copies mostly share."""
-    @F.pandas_udf("long")
-    def lowest(texts: pd.Series) -> pd.Series:
-        sets = (shingle_set(t.encode(), 5) for t in texts)
-        return pd.Series([int(s[:1].view(np.int64)[0]) if len(s) else 0 for s in sets], dtype="int64")
-
-    return lowest(text)
+    return keys[order], (np.log((1 + size[0] + size[1]) / (1 + n)) + 1) * (LEAST_SAY + np.abs(odds) * (1 - chance))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityScorer:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Of each label about ``EXAMPLES_PER_LABEL`` rows at most take part, chosen by a hash of the id;
-    copies and most near copies of one label count once. Each vote counts for as many labelled rows as its example
-    stands for. Without examples of both labels every document gets the labels' mean, or 0."""
+    Of each label about ``EXAMPLES_PER_LABEL`` rows at most take part, chosen by a hash of the id; equal
+    texts of one label count once. Each vote counts for as many labelled rows as its example stands for.
+    Without examples of both labels every document gets the labels' mean, or 0."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).distinct()
     rows = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = {t: min(1.0, EXAMPLES_PER_LABEL / n) for t, n in rows.items()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = known.where(place < F.when(F.col("toxic") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0)) * 1_000_000)
     sample = stored(rows_with_ids(docs.select("doc_id", "text"), chosen).join(chosen, "doc_id").where("text IS NOT NULL")
-                    .groupBy(_lowest_shingle("text").alias("alike"), "toxic").agg(F.min_by("text", "doc_id").alias("text"),
-                                                                         F.min("doc_id").alias("doc_id")), "labelled-texts")
-    idf = _term_weights(sample)
-    sent = send_model(docs.sparkSession, {t: i for i, t in enumerate(idf)})
+                    .groupBy(F.sha2("text", 256).alias("same"), "toxic")
+                    .agg(F.min_by("text", "doc_id").alias("text"), F.min("doc_id").alias("doc_id")), "labelled-texts")
+    keys, idf = _term_weights(sample)
+    sent = send_model(docs.sparkSession, keys)
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = load_model(sent)
+        of_word = TermsOfWords(load_model(sent))
         for frame in frames:
-            found = [Counter(place[t] for w in _words(x) for t in _terms(w)) for x in frame["text"]] if place else [{}] * len(frame)
+            found = [text_terms(t, of_word) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"],
-                                "terms": [list(c) for c in found], "times": [list(c.values()) for c in found]})
+                                "terms": [t.astype(np.int32) for t, _ in found], "times": [n.astype(np.int32) for _, n in found]})
 
     examples = (sample.select("doc_id", "text", "toxic")
-                .mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, times array<int>").toPandas())
-    return _index(examples, idf, {t: 1 / s for t, s in share.items()}, rows)
-
-
-def _index(examples: pd.DataFrame, idf: dict[str, float], worth: dict[int, float], rows: dict[int, int]) -> ToxicityScorer:
-    prior = rows.get(1, 0) / max(1, sum(rows.values()))
-    used = examples[np.array([len(t) > 0 for t in examples["terms"]], bool)].sort_values("doc_id", kind="stable")
-    sizes = used["terms"].map(len).to_numpy(int)
-    terms = np.concatenate([np.empty(0, np.int32), *used["terms"]]).astype(np.int32)
-    weights = 1 + np.log(np.concatenate([np.empty(0, np.int32), *used["times"]]))
-    weights *= np.array(list(idf.values()), float)[terms]
-    number = np.repeat(np.arange(len(used), dtype=np.int32), sizes)
-    weights /= np.sqrt(np.bincount(number, weights ** 2))[number]
-    order = np.argsort(terms, kind="stable")
-    edges = np.append(0, np.cumsum(np.bincount(terms, minlength=len(idf))))
-    return ToxicityScorer(idf, number[order], weights[order], edges, used["doc_id"].to_numpy(np.int64),
-                          used["toxic"].to_numpy(np.int64), used["toxic"].map(worth).to_numpy(float), prior)
+                .mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, times array<int>").toArrow().combine_chunks())
+    return _index(examples, keys, idf, {t: 1 / s for t, s in share.items()}, rows)
+
+
+def _index(examples, keys: np.ndarray, idf: np.ndarray, worth: dict[int, float], rows: dict[int, int]) -> ToxicityScorer:
+    """Number the examples so that those with the same heaviest term lie together, which keeps bounds tight."""
+    lists = [examples[c].combine_chunks() for c in ("terms", "times")]
+    sizes = lists[0].value_lengths().to_numpy(zero_copy_only=False).astype(int)
+    terms, times = (x.flatten().to_numpy(zero_copy_only=False) for x in lists)
+    ids, toxic = (examples[c].to_numpy().astype(np.int64) for c in ("doc_id", "toxic"))
+    weights = ((1 + np.log(times)) * idf[terms]).astype(np.float32)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    weights /= np.sqrt(np.bincount(owner, weights.astype(float) ** 2, len(ids)))[owner].astype(np.float32)
+    by_weight = np.lexsort((weights, owner))
+    heaviest = np.full(len(ids), -1)
+    heaviest[owner[by_weight]] = terms[by_weight]  # the last one written stays
+    used = np.lexsort((ids, heaviest))[np.count_nonzero(heaviest < 0):]
+    number = np.zeros(len(ids), np.int32)
+    number[used] = np.arange(len(used))
+    order = np.lexsort((number[owner], terms))
+    terms, numbers, weights = terms[order], number[owner[order]], weights[order]
+    block = numbers // BLOCK
+    first = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1]))[:len(terms)])
+    tops = np.maximum.reduceat(weights, first) if len(first) else weights
+    cells = np.searchsorted(terms[first], np.arange(len(keys) + 1))
+    counts = np.array([worth[t] for t in toxic[used].tolist()], float)
+    return ToxicityScorer(keys, idf, numbers, weights, cells, block[first], tops, np.append(first, len(terms)), ids[used],
+                          toxic[used], counts, rows.get(1, 0) / max(1, sum(rows.values())))
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
@@ -196,7 +271,7 @@ def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = load_model(sent)
         for frame in frames:
-            found = [scorer.score(t) for t in frame["text"]]
+            found = list(scorer.scores(frame["text"]))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": [s for s, _ in found],
                                 "neighbours": [n for _, n in found]})
 
@@ -212,7 +287,7 @@ def without_toxic(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     def score(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = load_model(sent)
         for texts in frames:
-            yield pd.Series([scorer.score(t)[0] for t in texts], dtype=float)
+            yield pd.Series([score for score, _ in scorer.scores(texts)], dtype=float)
 
     return docs.where(score("text") < REJECTED)
 

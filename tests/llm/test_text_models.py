@@ -1,9 +1,12 @@
+import math
 import os
+import pickle
 import random
 from collections import Counter
 
 import numpy as np
 
+from millrace.llm import toxicity
 from millrace.llm.language import fit_language_model, identify_languages
 from millrace.llm.token_counts import LongestMatchCounter, count_tokens
 from millrace.llm.toxicity import NEIGHBOURS, fit_toxicity, score_toxicity, without_toxic
@@ -11,9 +14,35 @@ from millrace.llm.toxicity import NEIGHBOURS, fit_toxicity, score_toxicity, with
 DOCS = "doc_id long, text string, score string, label string"
 
 
-def test_nearest_examples_equal_a_full_scan_and_scores_separate(spark):
+def plain_terms(text: str) -> Counter:
+    return Counter(t for w in text.lower().split() for t in [w + "$", *(w[:n] for n in (4, 5, 6) if n <= len(w))])
+
+
+def plain_vectors(examples: dict[int, tuple[str, int]], texts: list[str]) -> list[dict]:
+    """TF-IDF vectors of length 1 over the terms of the examples, weighted by what a term tells about the label."""
+    size = Counter(toxic for _, toxic in examples.values())
+    uses = {0: Counter(), 1: Counter()}
+    for text, toxic in examples.values():
+        uses[toxic].update(set(plain_terms(text)))
+    rate, idf = size[1] / len(examples), {}
+    for t in uses[0] | uses[1]:
+        clean, toxic = uses[0][t], uses[1][t]
+        n = clean + toxic
+        far = (toxic * math.log(toxic / n / rate) if toxic else 0) + (clean * math.log(clean / n / (1 - rate)) if clean else 0)
+        odds = math.log((toxic + rate) / rate) - math.log((clean + 1 - rate) / (1 - rate))
+        idf[t] = (math.log((1 + len(examples)) / (1 + n)) + 1) * (0.02 + abs(odds) * (1 - math.exp(-max(0, far))))
+    out = []
+    for text in texts:
+        v = {t: (1 + math.log(k)) * idf[t] for t, k in plain_terms(text).items() if t in idf}
+        length = math.sqrt(sum(x * x for x in v.values()))
+        out.append({t: x / length for t, x in v.items()})
+    return out
+
+
+def test_nearest_examples_equal_a_plain_computation_and_scores_separate(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 0.2)
     rng = random.Random(1)
-    plain, rude = [f"word{i}" for i in range(80)], ["meanie", "bozoed", "bozos", "bozoing"]  # rude words made up for the test
+    plain, rude = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80)], ["meanie", "bozoed", "bozos", "bozoing"]  # rude words made up for the test
     docs, labels = [], []
     for i in range(400):
         toxic = i % 4 == 0
@@ -21,24 +50,31 @@ def test_nearest_examples_equal_a_full_scan_and_scores_separate(spark):
         rng.shuffle(words)
         docs.append((i, " ".join(words), None, None))
         labels.append((i, int(toxic)))
-    labels += [(3, None), (None, 1), (9999, 1)]
+    examples = {i: (text, int(i % 4 == 0)) for i, text, _, _ in docs}
+    docs.append((400, docs[8][1], None, None))  # equal texts of one label count once
+    labels += [(3, None), (None, 1), (9999, 1), (400, 1)]
     table = spark.createDataFrame(docs, DOCS)
-    scorer = fit_toxicity(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert scorer.idf and not any(t.startswith("word1") for t in scorer.idf)
-    weights = np.zeros((len(scorer.ids), len(scorer.idf)))
-    for c, (numbers, values, _) in enumerate(scorer.postings[t] for t in scorer.idf):
-        weights[numbers, c] = values
-    for text in ("meanie", "bozos word1 meanie meanie", "bozoing bozoed"):
-        vector = scorer.vector(Counter(t for w in text.split() for t in scorer.terms(w)))
-        full = np.sort(weights @ np.array([vector.get(t, 0) for t in scorer.idf]))[::-1][:NEIGHBOURS]
-        np.testing.assert_allclose(scorer.nearest(vector)[1], full)
-    more = spark.createDataFrame([(1, "word1 BOZOS!", "x", "x"), (2, "word2 " * 5000, None, None), (3, None, None, None),
-                                  (None, "", None, None), (1, "word1 BOZOS!", "x", "x")], DOCS)
+    scorer = pickle.loads(pickle.dumps(fit_toxicity(table, spark.createDataFrame(labels, "doc_id long, toxic int"))))
+    assert sorted(scorer.ids) == list(range(400)) and 0 < len(scorer.common[1]) < len(scorer.keys)
+    texts = ["meanie", "bozos wordaa meanie meanie", "bozoing bozoed unseen", docs[5][1], docs[8][1]]
+    vectors = plain_vectors(examples, [text for text, _ in examples.values()] + texts)
+    for got, v in zip(scorer.nearest([scorer.vector(t) for t in texts]), vectors[400:], strict=True):
+        cosines = [sum(x * e.get(t, 0) for t, x in v.items()) for e in vectors[:400]]
+        np.testing.assert_allclose(got[1], sorted(cosines, reverse=True)[:NEIGHBOURS], atol=1e-5)
+        np.testing.assert_allclose([cosines[scorer.ids[i]] for i in got[0]], got[1], atol=1e-5)
+    more = spark.createDataFrame([(1, "wordba BOZOS!", "x", "x"), (2, "wordca " * 5000, None, None), (3, None, None, None),
+                                  (None, "", None, None), (1, "wordba BOZOS!", "x", "x")], DOCS)
     found = [(r["doc_id"], r["score"] >= 0.7) for r in score_toxicity(more, scorer).collect()]
     assert sorted(found, key=str) == [(1, True), (1, True), (2, False), (3, False), (None, False)]
     assert {r["doc_id"] for r in without_toxic(more, scorer).collect()} == {2, 3, None}
 
 
+def test_a_larger_table_leaves_the_score_of_clear_texts_alike():
+    # Examples of either label that stand for one row each, then for 4 toxic and 80 clean rows each.
+    few, many = (toxicity._voted(np.array([0.4] * 15), np.full(15, worth), np.ones(15), 0.05) for worth in (1, 4))
+    assert few == many > 0.7
+
+
 def test_rare_toxic_wording_is_found(spark):
     # Every toxic text has a rude word made up for the test that only three other texts share.
     rng = random.Random(3)
