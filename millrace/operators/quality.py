@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import (
@@ -159,8 +160,9 @@ def _clean_numeric(df: DataFrame, name: str) -> Column:
     return F.when(~F.isnan(c), c) if _is_float(df.schema[name].dataType) else c
 
 
-def profile(df: DataFrame, rules: AuditRules | None = None) -> DataFrame:
-    """One-row global aggregate holding every per-column measure the checks need.
+def profile(df: DataFrame, rules: AuditRules | None = None, by: Column | None = None) -> DataFrame:
+    """One-row global aggregate holding every per-column measure the checks need; one row for each
+    value of ``by`` (as ``part``) if that is given.
 
     Output fields are positional (``m3`` is the missing count of the 4th column) so that any
     column name is safe. Unused fields are pruned by the optimizer."""
@@ -198,7 +200,7 @@ def profile(df: DataFrame, rules: AuditRules | None = None) -> DataFrame:
             text = col_of(name).cast("string")
             bad = text.isNotNull() & ~text.isin(values) if values else text.isNotNull()
             aggs.append(F.count_if(bad).alias(f"u{j}"))
-    return df.agg(*aggs)
+    return df.agg(*aggs) if by is None else df.groupBy(by.alias("part")).agg(*aggs)
 
 
 # ---------------------------------------------------------------- expressions over a profile row
@@ -499,3 +501,63 @@ def audit_report(df: DataFrame, table_name: str, rules: AuditRules, as_of: str |
         F.col("size_mb_estimate").cast("double"),
         _status_expr(rules.max_null_ratio).alias("status"),
     )
+
+
+def _exact_null_ratio(width: int) -> Column:
+    """The mean missing-value ratio rounded half up to 4 places, worked out in whole numbers: all columns
+    have equally many rows, so it is the share of missing values among all values."""
+    absent, values = reduce(Column.__add__, [F.col(f"m{i}") for i in range(width)]), F.col("n") * width
+    doubled = absent * 20_000 + values
+    return (doubled - doubled % (values * 2)) / (values * 2) / F.lit(10_000.0)
+
+
+def _single_valued(df: DataFrame, profiled: DataFrame, by: Column) -> DataFrame:
+    """Add flags ``same0``, ``same1``, ...: whether a column without NULL holds a single value in a part.
+
+    Text columns whose hashes agree within some part are compared exactly, in one pass over those columns."""
+    alike = [F.col(f"lo{i}").eqNullSafe(F.col(f"hi{i}")) & (F.col(f"nn{i}") == F.col("n")) for i in range(len(df.columns))]
+    texts = [i for i, c in enumerate(df.columns) if not fixed_width(df, c)]
+    seen = profiled.agg(*[F.bool_or(alike[i]) for i in texts]).first() if texts else []
+    unsure = [i for i, found in zip(texts, seen) if found]
+    flags = [(alike[i] & F.col(f"exact{i}") if i in unsure else alike[i]).alias(f"same{i}") for i in range(len(df.columns))]
+    if unsure:
+        value = {i: comparable(df, df.columns[i]) for i in unsure}
+        exact = df.groupBy(by.alias("exact_part")).agg(*[(F.min(v) == F.max(v)).alias(f"exact{i}") for i, v in value.items()])
+        profiled = profiled.join(exact, F.col("part").eqNullSafe(F.col("exact_part")))
+    return profiled.select("*", *flags)
+
+
+def audit_parts(df: DataFrame, by: Column, table_name: str, rules: AuditRules, as_of: Column, top_k: int = 5) -> DataFrame:
+    """The audit of every part of a table by itself, a part being the rows with one value of ``by``.
+
+    One report row for each part, with the fields of ``audit_report``; ``as_of`` gives its time from the
+    column ``part``. All parts are audited in the same three or four passes: each check is an aggregate
+    grouped by part, so their number doesn't matter."""
+    width = len(df.columns)
+    p = _single_valued(df, profile(df, rules, by).checkpoint(eager=True), by)
+    keys = [comparable(df, k).alias(f"k{i}") for i, k in enumerate(rules.primary_key) if k in df.columns]
+    every = [comparable(df, c).alias(f"c{i}") for i, c in enumerate(df.columns)]
+
+    def with_repeats(reports: DataFrame, columns: list[Column], name: str) -> DataFrame:
+        groups = df.groupBy(by.alias(f"{name}_part"), *columns).count()
+        repeats = groups.groupBy(f"{name}_part").agg(F.count_if(F.col("count") > 1).alias(name))
+        return reports.join(repeats, F.col("part").eqNullSafe(F.col(f"{name}_part")))
+
+    p = with_repeats(p, every, "duplicate_rows")
+    p = with_repeats(p, keys, "duplicate_pk_count") if keys else p.withColumn("duplicate_pk_count", F.lit(0))
+    size = reduce(Column.__add__, [F.col(f"b{i}") for i in range(width)])
+    unexpected = [(name, F.col(f"u{j}") > 0) for j, (name, _) in enumerate(rules.allowed_values) if name in df.columns]
+    constant = [(name, (F.col(f"nn{i}") == 0) | F.col(f"same{i}")) for i, name in enumerate(df.columns)]
+    outliers = [(name, _has_outlier(df.columns.index(name))) for name in numeric_columns(df)]
+    return (p.withColumn("overall_null_ratio", _exact_null_ratio(width))
+            .withColumn("null_priority_fields", _priority_names(df, rules.priority_fields))
+            .select(F.lit(table_name).alias("table_name"), as_of.alias("timestamp"), F.col("n").alias("total_rows"),
+                    F.lit(width).cast("bigint").alias("total_columns"), F.col("duplicate_pk_count").cast("bigint"),
+                    F.col("null_pk").alias("null_pk_count"),
+                    F.round(F.col("overall_null_ratio") * 100.0, 2).alias("null_percentage_total"),
+                    _top_names(df, top_k).alias("top_null_columns"), _names(constant).alias("constant_columns"),
+                    _names(outliers).alias("outlier_columns"), "duplicate_rows",
+                    _names(unexpected).alias("unexpected_values_columns"), "null_priority_fields",
+                    F.lit(has_schema_mismatch(df, rules.expected_types)).alias("schema_mismatch"),
+                    F.round(size / F.lit(1048576.0), 2).alias("size_mb_estimate"),
+                    _status_expr(rules.max_null_ratio).alias("status")))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators import quality
+from millrace.operators.events import file_date
 from millrace.operators.releases import RELEASE_COLUMNS
 from millrace.plans.tables import read_table
 from millrace.session import work_path
@@ -338,3 +339,13 @@ def audit_log_append(report: DataFrame, log_path: str) -> DataFrame:
     return audit_log.read_log(report.sparkSession, log_path)
 
 
+
+
+def product_events_daily_audit(spark: SparkSession, tables_dir: str, log_table: str) -> DataFrame:
+    """Audit every landing day of product_events by itself, append the reports to the catalog table
+    ``log_table`` (created with its database when missing) and return the log."""
+    events = read_table(spark, tables_dir, "product_events")
+    day = F.date_format("part", "yyyy-MM-dd'T'00:00:00")
+    reports = quality.audit_parts(events, file_date(), "product_events", _rules(spark, tables_dir, "product_events"), day)
+    audit_log.append_reports_to_table(reports, log_table)
+    return spark.table(log_table)

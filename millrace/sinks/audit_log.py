@@ -51,9 +51,11 @@ def append_reports(report: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def append_reports_to_table(report: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Append report rows to the catalog table ``table``, matched by column name, creating the table
-    with the declared schema first."""
+    with the declared schema, and the database it belongs to, first."""
     spark = report.sparkSession
     if not spark.catalog.tableExists(table):
+        if "." in table:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rpartition('.')[0]}")
         spark.createDataFrame([], AUDIT_LOG_SCHEMA).write.format(fmt).saveAsTable(table)
     conform(report).select(spark.table(table).columns).write.insertInto(table)
 

@@ -13,7 +13,8 @@ TABLES = ["releases_flat", "product_events", "text_lines", "count_lines", "sales
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("millrace-tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
+                                  "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="millrace-warehouse-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="millrace-chk-", dir="/tmp"))
     yield session
