@@ -3,17 +3,17 @@
 Documents and examples are TF-IDF vectors over all words and word beginnings of the examples;
 beginnings catch inflected forms. Terms weigh more the more their presence depends on the label. A
 document's nearest examples by cosine vote on its score with their similarity. The search is exact:
-examples lie in blocks, and the greatest weight that a term has in a block bounds what it can add to
-the cosines there, so only blocks whose bound reaches the neighbours found so far are opened.
+examples lie in blocks, and the greatest weight that a common term has in a block bounds what it can
+add to the cosines there, so only blocks whose bound reaches the neighbours found so far are opened.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import cached_property
-from itertools import batched, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,7 @@ NEIGHBOURS = 15
 PRIOR_VOTE = 1.0            # the rate of toxic labels votes like so many neighbours of cosine 1
 REJECTED = 0.7
 BLOCK = 32                  # examples in a block
-COMMON = 1 / 24             # part of the examples that share a common term, at least
-TEXTS = 256                 # texts scored together
+COMMON = 1 / 16             # part of the examples that share a common term, at least
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -70,28 +69,24 @@ class TermsOfWords(dict):
         return terms
 
 
-def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its size, in one array."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+class CommonTerms(NamedTuple):
+    """Terms that many examples share, with the weights of all examples and bounds on them."""
+
+    column: np.ndarray   # of each term in ``weights``, -1 for rare terms
+    weights: np.ndarray  # a row for each example, with zeros up to whole blocks
+    tops: np.ndarray     # the greatest weight of each term in each block of examples
+    lengths: np.ndarray  # of the rows of ``weights``
 
 
 @dataclass
 class ToxicityScorer:
-    """Examples as an inverted index with block maxima.
-
-    The postings of all terms follow each other, each term's by example. Those of one term in one block
-    of examples are a cell: ``cells`` has where each term's cells start, ``cell_block`` and ``cell_top``
-    their blocks and greatest weights, and ``edges`` where the postings of each start."""
+    """Examples as an inverted index: the postings of each term follow those of the one before."""
 
     keys: np.ndarray       # hashes of the terms, ascending
     idf: np.ndarray
+    edges: np.ndarray      # where the postings of each term start
     numbers: np.ndarray    # of the examples
     weights: np.ndarray
-    cells: np.ndarray
-    cell_block: np.ndarray
-    cell_top: np.ndarray
-    edges: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     worth: np.ndarray      # labelled rows that each example stands for
@@ -103,71 +98,60 @@ class ToxicityScorer:
     def __reduce__(self):
         return ToxicityScorer, tuple(getattr(self, f.name) for f in fields(self))
 
+    @cached_property
+    def common(self) -> CommonTerms:
+        uses = np.diff(self.edges)
+        column = np.where(uses > COMMON * len(self.ids), 0, -1)
+        column[column == 0] = np.arange(np.count_nonzero(column == 0))
+        weights = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, column.max(initial=-1) + 1), np.float32)
+        owner = np.repeat(column, uses)
+        weights[self.numbers[owner >= 0], owner[owner >= 0]] = self.weights[owner >= 0]
+        return CommonTerms(column, weights, weights.reshape(-1, BLOCK, weights.shape[1]).max(1), np.sqrt((weights ** 2).sum(1)))
+
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Places of a text's known terms and their weights, of length 1 together."""
         terms, times = text_terms(text, self.terms)
         weights = (1 + np.log(times)) * self.idf[terms]
         return terms, weights / np.sqrt(weights @ weights) if len(terms) else weights
 
-    @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the terms that many examples share in a matrix of their weights (-1: not there), and
-        that matrix, with a column for each example and zeros up to whole blocks."""
-        uses = np.diff(self.edges[self.cells])
-        row = np.where(uses > COMMON * len(self.ids), 0, -1)
-        row[row == 0] = np.arange(np.count_nonzero(row == 0))
-        matrix = np.zeros((row.max(initial=-1) + 1, -(-len(self.ids) // BLOCK) * BLOCK), np.float32)
-        owner = np.repeat(row, uses)
-        matrix[owner[owner >= 0], self.numbers[owner >= 0]] = self.weights[owner >= 0]
-        return row, matrix
-
-    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each vector the numbers and cosines of its nearest examples, best first; of equals the one
-        with the smaller number.
-
-        Common terms are added up for all examples at once. What is left can only raise a cosine, so it is
-        looked up just in blocks that could still reach the neighbours found by then."""
-        row, matrix = self.common
-        shared = np.zeros((len(vectors), len(matrix)), np.float32)
-        for i, (terms, weights) in enumerate(vectors):
-            at = row[terms]
-            shared[i, at[at >= 0]] = weights[at >= 0]
-        cosines = shared @ matrix
-        tops = cosines.reshape(len(vectors), -1, BLOCK).max(-1)
-        for (terms, weights), scores, bounds in zip(vectors, cosines, tops, strict=True):
-            rare = row[terms] < 0
-            self._add_rare(terms[rare], weights[rare], scores, bounds)
-            least = max(self._least(scores), np.finfo(np.float32).tiny)
-            best = np.flatnonzero(scores >= least)
-            best = best[np.lexsort((best, -scores[best]))][:NEIGHBOURS]
-            yield best, scores[best].astype(float)
-
-    @staticmethod
-    def _least(scores: np.ndarray) -> float:
-        return np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0.0
-
-    def _add_rare(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray, bounds: np.ndarray) -> None:
-        sizes = self.cells[terms + 1] - self.cells[terms]
-        cells, weight = _runs(self.cells[terms], sizes), np.repeat(weights, sizes)
-        block = self.cell_block[cells]
-        bounds = bounds + np.bincount(block, weight * self.cell_top[cells], len(bounds))
-        open_ = (bounds >= self._least(scores) * (1 - 1e-5))[block]  # rounding must not hide a neighbour
-        cells, weight = cells[open_], weight[open_]
-        sizes = self.edges[cells + 1] - self.edges[cells]
-        postings = _runs(self.edges[cells], sizes)
-        scores += np.bincount(self.numbers[postings], np.repeat(weight, sizes) * self.weights[postings], len(scores)).astype(np.float32)
-
-    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[dict]]]:
-        """The score of each text and its nearest examples."""
-        for some in batched(texts, TEXTS):
-            vectors = [self.vector(t) for t in some]
-            for (terms, _), (best, cosines) in zip(vectors, self.nearest(vectors) if len(self.ids) else repeat((None, None))):
-                if not len(terms):
-                    yield self.prior, []
-                    continue
-                yield _voted(cosines, self.worth[best], self.toxic[best], self.prior), [
-                    {"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
-                    for i, c in zip(best[:3], cosines[:3], strict=True)]
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the nearest examples, best first; of equals the one with the smaller number.
+
+        Rare terms have short lists and most of the weight, so they are added up first. Common terms are
+        looked up only in blocks, and there for examples, that they could still bring among the nearest."""
+        common = self.common
+        column = common.column[terms]
+        rare, shared = column < 0, column[column >= 0]
+        starts, ends = self.edges[terms[rare]], self.edges[terms[rare] + 1]
+        lists = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())] or [slice(0)]
+        added = np.concatenate([self.weights[x] for x in lists]) * np.repeat(weights[rare], ends - starts)
+        scores = np.bincount(np.concatenate([self.numbers[x] for x in lists]), added, len(common.weights)).astype(float)
+        if len(shared):
+            weight = weights[~rare].astype(np.float32)
+            more = lambda examples: common.weights[examples[:, None], shared] @ weight
+            leading = np.argpartition(scores, -NEIGHBOURS)[-NEIGHBOURS:] if len(scores) > NEIGHBOURS else np.arange(len(scores))
+            least = (scores[leading] + more(leading)).min() * (1 - 1e-5)  # rounding must not hide a neighbour
+            tops = scores.reshape(-1, BLOCK).max(1) + common.tops[:, shared] @ weight
+            reach = scores + np.sqrt(weight @ weight) * common.lengths
+            near = np.flatnonzero((reach >= least) & np.repeat(tops >= least, BLOCK))
+            scores[near] += more(near)
+        else:
+            near = np.flatnonzero(scores)
+        near = near[scores[near] > 0]
+        if len(near) > NEIGHBOURS:
+            near = near[scores[near] >= np.partition(scores[near], -NEIGHBOURS)[-NEIGHBOURS]]
+        best = near[np.lexsort((near, -scores[near]))][:NEIGHBOURS]
+        return best, scores[best]
+
+    def score(self, text: str | None) -> tuple[float, list[dict]]:
+        """The score of a text and its nearest examples."""
+        terms, weights = self.vector(text)
+        if not len(terms):
+            return self.prior, []
+        best, cosines = self.nearest(terms, weights)
+        return _voted(cosines, self.worth[best], self.toxic[best], self.prior), [
+            {"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
+            for i, c in zip(best[:3], cosines[:3], strict=True)]
 
 
 def _voted(cosines: np.ndarray, worth: np.ndarray, toxic: np.ndarray, prior: float) -> float:
@@ -254,13 +238,9 @@ def _index(examples, keys: np.ndarray, idf: np.ndarray, worth: dict[int, float],
     number[used] = np.arange(len(used))
     order = np.lexsort((number[owner], terms))
     terms, numbers, weights = terms[order], number[owner[order]], weights[order]
-    block = numbers // BLOCK
-    first = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1]))[:len(terms)])
-    tops = np.maximum.reduceat(weights, first) if len(first) else weights
-    cells = np.searchsorted(terms[first], np.arange(len(keys) + 1))
+    edges = np.searchsorted(terms, np.arange(len(keys) + 1))
     counts = np.array([worth[t] for t in toxic[used].tolist()], float)
-    return ToxicityScorer(keys, idf, numbers, weights, cells, block[first], tops, np.append(first, len(terms)), ids[used],
-                          toxic[used], counts, rows.get(1, 0) / max(1, sum(rows.values())))
+    return ToxicityScorer(keys, idf, edges, numbers, weights, ids[used], toxic[used], counts, rows.get(1, 0) / max(1, sum(rows.values())))
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
@@ -271,7 +251,7 @@ def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = load_model(sent)
         for frame in frames:
-            found = list(scorer.scores(frame["text"]))
+            found = [scorer.score(t) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": [s for s, _ in found],
                                 "neighbours": [n for _, n in found]})
 
@@ -287,7 +267,7 @@ def without_toxic(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     def score(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = load_model(sent)
         for texts in frames:
-            yield pd.Series([score for score, _ in scorer.scores(texts)], dtype=float)
+            yield pd.Series([scorer.score(t)[0] for t in texts], dtype=float)
 
     return docs.where(score("text") < REJECTED)
 

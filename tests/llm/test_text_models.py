@@ -55,10 +55,10 @@ def test_nearest_examples_equal_a_plain_computation_and_scores_separate(spark, m
     labels += [(3, None), (None, 1), (9999, 1), (400, 1)]
     table = spark.createDataFrame(docs, DOCS)
     scorer = pickle.loads(pickle.dumps(fit_toxicity(table, spark.createDataFrame(labels, "doc_id long, toxic int"))))
-    assert sorted(scorer.ids) == list(range(400)) and 0 < len(scorer.common[1]) < len(scorer.keys)
+    assert sorted(scorer.ids) == list(range(400)) and 0 < scorer.common.weights.shape[1] < len(scorer.keys)
     texts = ["meanie", "bozos wordaa meanie meanie", "bozoing bozoed unseen", docs[5][1], docs[8][1]]
     vectors = plain_vectors(examples, [text for text, _ in examples.values()] + texts)
-    for got, v in zip(scorer.nearest([scorer.vector(t) for t in texts]), vectors[400:], strict=True):
+    for got, v in zip([scorer.nearest(*scorer.vector(t)) for t in texts], vectors[400:], strict=True):
         cosines = [sum(x * e.get(t, 0) for t, x in v.items()) for e in vectors[:400]]
         np.testing.assert_allclose(got[1], sorted(cosines, reverse=True)[:NEIGHBOURS], atol=1e-5)
         np.testing.assert_allclose([cosines[scorer.ids[i]] for i in got[0]], got[1], atol=1e-5)
