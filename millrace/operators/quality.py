@@ -561,3 +561,27 @@ def audit_parts(df: DataFrame, by: Column, table_name: str, rules: AuditRules, a
                     F.lit(has_schema_mismatch(df, rules.expected_types)).alias("schema_mismatch"),
                     F.round(size / F.lit(1048576.0), 2).alias("size_mb_estimate"),
                     _status_expr(rules.max_null_ratio).alias("status")))
+
+
+def row_findings(df: DataFrame, row_id: str, rules: AuditRules) -> DataFrame:
+    """The records behind an audit's warnings: ``(row_id, check_name, column_name)``, each finding once.
+
+    ``duplicate_key``: the id is on more than one row. ``priority_null``: a priority field is missing.
+    ``unexpected_value``: a value is not in its column's allow-list. ``outlier``: a number lies more than
+    three sample deviations from its column's mean over all rows. Columns that the table lacks are
+    skipped. The statistics are one row, which is broadcast."""
+    numeric = [df.columns.index(c) for c in numeric_columns(df)]
+    stats = profile(df).select(*[F.col(f"{x}{i}") for i in numeric for x in ("avg", "sd")], "n").checkpoint(eager=True)
+    checks = [("priority_null", c, missing(df, c)) for c in rules.priority_fields if c in df.columns]
+    checks += [("unexpected_value", c, ~col_of(c).cast("string").isin(values) if values else col_of(c).isNotNull())
+               for c, values in rules.allowed_values if c in df.columns]
+    for i in numeric:
+        tested, low, high = _outlier_bounds(i)
+        value = _clean_numeric(df, df.columns[i])
+        checks.append(("outlier", df.columns[i], tested & ((value > high) | (value < low))))
+    found = F.array_compact(F.array(*[F.when(bad, F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name")))
+                                      for check, c, bad in checks]))
+    by_value = (df.crossJoin(F.broadcast(stats)).select(col_of(row_id).alias("row_id"), F.explode(found).alias("found"))
+                .select("row_id", "found.*").distinct())
+    repeated = df.groupBy(col_of(row_id).alias("row_id")).count().where(F.col("count") > 1)
+    return by_value.unionByName(repeated.select("row_id", F.lit("duplicate_key").alias("check_name"), F.lit(row_id).alias("column_name")))

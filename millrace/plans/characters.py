@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import characters
+from millrace.operators.ancestors import ancestors, parent_links
 from millrace.plans.tables import read_table
 from millrace.session import work_path
 from millrace.sinks import keyed
@@ -46,3 +47,9 @@ SELECT character_id,
        fetched_at
 FROM g
 """
+
+
+def character_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known ancestor of the characters with a profile, with the generations between."""
+    profiles = characters.latest_profiles(read_table(spark, tables_dir, "api_responses"))
+    return ancestors(parent_links(profiles))

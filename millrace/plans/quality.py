@@ -349,3 +349,28 @@ def product_events_daily_audit(spark: SparkSession, tables_dir: str, log_table:
     reports = quality.audit_parts(events, file_date(), "product_events", _rules(spark, tables_dir, "product_events"), day)
     audit_log.append_reports_to_table(reports, log_table)
     return spark.table(log_table)
+
+
+def sales_audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales records that fail a check of the audit, with the check and the column."""
+    return quality.row_findings(read_table(spark, tables_dir, "sales_records"), "row_id", _rules(spark, tables_dir, "sales_records"))
+
+
+_SALES_OUTLIERS_SQL = " UNION ALL ".join(
+    f"SELECT row_id, 'outlier', '{c}' FROM sales_records, (SELECT AVG({c}) AS mean, STDDEV_SAMP({c}) AS sd FROM sales_records "
+    f"WHERE NOT {_NAN_SQL.format(c=c)}) WHERE sd > 0 AND NOT {_NAN_SQL.format(c=c)} AND ({c} > mean + 3 * sd OR {c} < mean - 3 * sd)"
+    for c, _, _ in _SALES_NUMERIC)
+
+SALES_AUDIT_FINDINGS_SQL = f"""
+WITH long AS (
+  SELECT row_id, unnest([{", ".join(f"{{'c': '{c}', 'v': CAST({c} AS VARCHAR)}}" for c in
+                                    ("row_id", "order_date", "ship_date", "region", "category", "sales", "profit", "quantity"))}], recursive := true)
+  FROM sales_records),
+listed AS (SELECT column_name AS c, list(rule_value) FILTER (WHERE rule_value IS NOT NULL) AS allowed FROM audit_rules
+           WHERE table_name = 'sales_records' AND rule_type = 'allowed_value' GROUP BY 1)
+SELECT row_id, 'duplicate_key' AS check_name, 'row_id' AS column_name FROM sales_records GROUP BY row_id HAVING COUNT(*) > 1
+UNION SELECT row_id, 'priority_null', c FROM long WHERE (v IS NULL OR (v IN ('nan', '-nan') AND c IN ('sales', 'profit'))) AND c IN (
+  SELECT column_name FROM audit_rules WHERE table_name = 'sales_records' AND rule_type = 'priority_field')
+UNION SELECT row_id, 'unexpected_value', c FROM long JOIN listed USING (c) WHERE v IS NOT NULL AND NOT list_contains(allowed, v)
+UNION ({_SALES_OUTLIERS_SQL})
+"""

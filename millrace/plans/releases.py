@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from millrace.operators import releases
+from millrace.operators.collaborations import credits, repeated_pairs
 from millrace.operators.components import connected_components
 from millrace.plans.tables import read_table
 from millrace.session import work_path
@@ -168,3 +169,17 @@ def artist_credit_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (links.select("artist_id", "artist").distinct()
             .join(comp.select(F.col("node").alias("artist"), "component_id"), "artist")
             .select("artist_id", F.col("component_id").alias("component")))
+
+
+def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of artists credited together on two or more releases."""
+    return repeated_pairs(credits(read_table(spark, tables_dir, RELEASES)))
+
+
+ARTIST_COLLABORATIONS_SQL = """
+WITH c AS (
+  SELECT DISTINCT releases_release_id AS release, unnest([artists_artist_id, extraartists_artist_id]) AS artist FROM releases_flat)
+SELECT a.artist AS artist_a, b.artist AS artist_b, COUNT(*) AS n_releases
+FROM c a JOIN c b ON a.release = b.release AND a.artist < b.artist
+WHERE a.artist NOT IN ('', '77') AND b.artist NOT IN ('', '77') GROUP BY ALL HAVING COUNT(*) >= 2
+"""

@@ -37,8 +37,9 @@ def csv_scan_inferred(spark: SparkSession, path: str, multi_line: bool = False,
     """Headered CSV with column types inferred from the data (one extra pass over the input).
 
     With ``widen_integers`` whole-number columns come back as bigint whatever width was inferred,
-    so the schema does not depend on the magnitude of the values in a particular input."""
-    df = _csv_reader(spark, multi_line).option("inferSchema", True).csv(path)
+    so the schema does not depend on the magnitude of the values in a particular input. An empty field
+    is NULL, a quoted empty one an empty text."""
+    df = _csv_reader(spark, multi_line).option("nullValue", "\0").option("inferSchema", True).csv(path)
     if widen_integers:
         df = df.select(*[F.col(f"`{f.name}`").cast(LongType()).alias(f.name)
                          if isinstance(f.dataType, (ByteType, ShortType, IntegerType)) else F.col(f"`{f.name}`")

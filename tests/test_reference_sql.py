@@ -42,6 +42,8 @@ CASES = [
     (releases.releases_dedupe, releases.RELEASES_DEDUPE_SQL),
     (releases.releases_quarantine_bad_rows, releases.RELEASES_QUARANTINE_BAD_ROWS_SQL),
     (releases.column_examples, releases.COLUMN_EXAMPLES_SQL),
+    (quality.sales_audit_findings, quality.SALES_AUDIT_FINDINGS_SQL),
+    (releases.artist_collaborations, releases.ARTIST_COLLABORATIONS_SQL),
     (sales.sales_group_sums, sales.SALES_GROUP_SUMS_SQL),
     (sales.sales_top_profit_groups, sales.SALES_TOP_PROFIT_GROUPS_SQL),
     (sales.sales_date_parse, sales.SALES_DATE_PARSE_SQL),

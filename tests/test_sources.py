@@ -112,3 +112,10 @@ def test_head_sample_keeps_file_order(spark, tmp):
     dst = os.path.join(tmp, "sample")
     head_sample(files.csv_scan_strings(spark, src), dst, n=7)
     assert [r.id for r in files.csv_scan_strings(spark, dst).collect()] == [str(i) for i in range(7)]
+
+
+def test_inferred_csv_tells_empty_text_from_null(spark, tmp):
+    with open(f"{tmp}/a.csv", "w") as f:
+        f.write('region,sales\n"",1.5\n,2\n"West",\n')
+    rows = [tuple(r) for r in files.csv_scan_inferred(spark, f"{tmp}/a.csv").collect()]
+    assert rows == [("", 1.5), (None, 2.0), ("West", None)]
