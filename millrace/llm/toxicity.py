@@ -31,7 +31,7 @@ NEIGHBOURS = 15
 PRIOR_VOTE = 1.0            # the rate of toxic labels votes like so many neighbours of cosine 1
 REJECTED = 0.7
 BLOCK = 32                  # examples in a block
-COMMON = 1 / 16             # part of the examples that share a common term, at least
+COMMON = 1 / 10             # part of the examples that share a common term, at least
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -69,6 +69,12 @@ class TermsOfWords(dict):
         return terms
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in one array."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class CommonTerms(NamedTuple):
     """Terms that many examples share, with the weights of all examples and bounds on them."""
 
@@ -123,9 +129,9 @@ class ToxicityScorer:
         column = common.column[terms]
         rare, shared = column < 0, column[column >= 0]
         starts, ends = self.edges[terms[rare]], self.edges[terms[rare] + 1]
-        lists = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())] or [slice(0)]
-        added = np.concatenate([self.weights[x] for x in lists]) * np.repeat(weights[rare], ends - starts)
-        scores = np.bincount(np.concatenate([self.numbers[x] for x in lists]), added, len(common.weights)).astype(float)
+        postings = _runs(starts, ends - starts)
+        added = np.repeat(weights[rare], ends - starts) * self.weights[postings]
+        scores = np.bincount(self.numbers[postings], added, len(common.weights)).astype(float)
         if len(shared):
             weight = weights[~rare].astype(np.float32)
             more = lambda examples: common.weights[examples[:, None], shared] @ weight
