@@ -3,7 +3,7 @@
 A snapshot holds one row for each distinct text: its SHA-256 digest and the row that stands for it,
 dealt into buckets by digest. Each bucket also has a static binary-fuse filter of 16-bit
 fingerprints, about 2.3 bytes a text. A new batch is first grouped by digest on its own, then its distinct digests are
-screened by their bucket's filter. Only the positives, true repeats and one in 65,536 others, join the
+screened by their bucket's filter, in slices when the batch is large for the snapshot. Only the positives, true repeats and one in 65,536 others, join the
 exact bucket, where the texts themselves are compared.
 """
 
@@ -19,7 +19,7 @@ from millrace.llm.ids import rows_with_ids, rows_without_ids
 from millrace.llm.storage import stored
 from millrace.plans.tables import read_table
 
-BUCKET_TEXTS = 100_000  # distinct texts in a bucket, about
+BUCKET_TEXTS = 100_000  # distinct texts in a bucket or in a slice of a batch's share of it, about
 
 
 @dataclass(frozen=True)
@@ -91,8 +91,9 @@ def _keys(digests: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(d[8:16] for d in digests), np.uint64)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.conv(F.hex(F.substr("digest", F.lit(1), F.lit(4))), 16, 10).cast("long"), F.lit(buckets))
+def _part(parts: int, first_byte: int = 1):
+    """One of ``parts`` by four bytes of the digest."""
+    return F.pmod(F.conv(F.hex(F.substr("digest", F.lit(first_byte), F.lit(4))), 16, 10).cast("long"), F.lit(parts))
 
 
 def _digest():
@@ -107,7 +108,7 @@ def build_snapshot(rows: DataFrame, texts: DataFrame) -> Snapshot:
     """Snapshot of ``rows(doc_id, digest)`` whose texts are in ``texts(doc_id, text)``."""
     entries = stored(_grouped(rows), "snapshot")
     buckets = entries.count() // BUCKET_TEXTS + 1
-    entries = entries.withColumn("bucket", _bucket(buckets))
+    entries = entries.withColumn("bucket", _part(buckets))
 
     def build(bucket: pd.DataFrame) -> pd.DataFrame:
         seed, segment, table = build_fuse_filter(np.unique(_keys(bucket["digest"])))
@@ -119,18 +120,27 @@ def build_snapshot(rows: DataFrame, texts: DataFrame) -> Snapshot:
     return Snapshot(entries, filters, texts, buckets)
 
 
+def sliced(batch: DataFrame, buckets: int) -> tuple[DataFrame, int]:
+    """``batch`` with the ``bucket`` and ``slice`` of each digest, and the number of slices. No slice of
+    a bucket has many more than ``BUCKET_TEXTS`` rows, however few buckets the snapshot has."""
+    slices = batch.count() // (BUCKET_TEXTS * buckets) + 1
+    return batch.withColumn("bucket", _part(buckets)).withColumn("slice", _part(slices, 5)), slices
+
+
 def screen(batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The rows of ``batch(digest, doc_id, times)`` whose digest the snapshot may hold."""
     def probe(rows: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
         if not len(filters) or not len(rows):
-            return rows.iloc[:0].drop(columns="bucket")
+            return rows.iloc[:0].drop(columns=["bucket", "slice"])
         f = filters.iloc[0]
         hit = probe_fuse_filter(int(f["seed"]), int(f["segment"]), np.frombuffer(f["fingerprints"], np.uint16),
                                 _keys(rows["digest"]))
-        return rows[hit].drop(columns="bucket")
+        return rows[hit].drop(columns=["bucket", "slice"])
 
-    return (batch.withColumn("bucket", _bucket(snapshot.buckets)).groupBy("bucket")
-            .cogroup(snapshot.filters.groupBy("bucket")).applyInPandas(probe, "digest binary, doc_id long, times long"))
+    dealt, slices = sliced(batch, snapshot.buckets)
+    filters = snapshot.filters.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+    return (dealt.groupBy("bucket", "slice").cogroup(filters.groupBy("bucket", "slice"))
+            .applyInPandas(probe, "digest binary, doc_id long, times long"))
 
 
 def known_texts(batch: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFrame:

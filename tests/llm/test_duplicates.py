@@ -3,7 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.llm import exact_dedup
 from millrace.llm.exact_dedup import build_fuse_filter, deduplicate, probe_fuse_filter, unique_documents
 from millrace.llm.ngram_join import near_duplicate_components, one_of_each_component
 
@@ -97,6 +99,18 @@ def test_exact_duplicates_across_and_within_loads(spark):
     assert all(r["doc_id"] == r["keep_id"] for r in found if r["kept"])
 
 
+@pytest.mark.parametrize("known", [0, 3])
+def test_a_large_batch_is_screened_in_slices(spark, monkeypatch, known):
+    monkeypatch.setattr(exact_dedup, "BUCKET_TEXTS", 50)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 1500).cast("string").alias("text"))
+    old = docs.where(F.col("doc_id") < known)
+    found = deduplicate(old, docs.where(F.col("doc_id") >= known))
+    assert found.count() == 2000 and found.where("kept").count() == 1500
+    digests = docs.select(F.unhex(F.sha2("text", 256)).alias("digest")).distinct()
+    dealt, _ = exact_dedup.sliced(digests, 1)
+    assert dealt.groupBy("bucket", "slice").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_unique_documents_keep_one_row_for_each_text(spark):
     rows = [(1, "a", "x"), (2, "a", "y"), (2, "a", "y"), (2, "other", None), (None, "a", "z"), (None, "lone", "z"),
             (3, None, "z"), (4, "", "z")]
