@@ -2,15 +2,18 @@
 
 A small tree builder closes elements whose end tags HTML lets authors leave out. Rendering walks the
 tree and leaves out what is not displayed. Blocks start on lines of their own, paragraphs keep a
-blank line between them, list items get their marks and table cells line up in columns.
+blank line between them, list items get their marks and table cells line up in columns. A table row
+with a cell of several blocks lays out the page: its cells follow one another as blocks. Tags and
+attributes are read as browsers do, a tag that never ends included, in time linear in the page.
 """
 
 from __future__ import annotations
 
+import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html import unescape
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -40,11 +43,14 @@ IMPLIED_END = {
     "body": ({"head"}, set()),
 }
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A quote opens a value only after an equals sign. Nothing is given back, so every character is read once.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+    | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++ | =\s*+(?:"[^"]*+(?:"|\Z) | '[^']*+(?:'|\Z) | [^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""",
+                    re.S | re.X)
 _ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
-_SLASH_IN_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
+_LONG_NUMBER = re.compile(r"&#0*+[0-9]{8,}+;?")
 _CDATA = "<![CDATA["
 
 
@@ -64,17 +70,40 @@ def _kind(tag: str, parent: Element) -> str:
     return "text" if tag == "text" and parent.kind == "svg" else parent.kind
 
 
-def parse(html: str) -> Element:
+def unescape(text: str) -> str:
+    """Character references as characters; numbers too long for any character become U+FFFD."""
+    return html.unescape(_LONG_NUMBER.sub("\ufffd", text) if "&#" in text else text)
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    last = re.split(r"[\s\"']", attributes)[-1]
+    return "=" not in last and not attributes[:len(attributes) - len(last)].rstrip().endswith("=")
+
+
+def parse(page: str) -> Element:
     """The element tree of a page. Unmatched end tags are ignored; open elements end with the page."""
     open_ = [Element("#root")]
+    depths: dict[str, list[int]] = {}  # where the open elements of each tag are
+
+    def enter(element: Element) -> None:
+        depths.setdefault(element.tag, []).append(len(open_))
+        open_.append(element)
+
+    def leave(depth: int) -> None:
+        while len(open_) > depth:
+            depths[open_.pop().tag].pop()
+
+    def deepest(tags: set[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths.get(t)), default=0)
 
     def close(tags: set[str], limits: set[str]) -> None:
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in tags:
-                del open_[i:]
-                return close(tags, limits) if len(tags) > 1 else None
-            if open_[i].tag in limits:
-                return None
+        while (depth := deepest(tags)) > deepest(limits):
+            leave(depth)
+            if len(tags) == 1:
+                return
 
     def add(text: str) -> None:
         if open_[-1].tag == "head" and text.strip(" \t\r\n\f"):
@@ -82,15 +111,15 @@ def parse(html: str) -> Element:
         open_[-1].children.append(text)
 
     at = 0
-    while token := _TOKEN.search(html, at):
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
-            add(unescape(html[at:token.start()]))
+            add(unescape(page[at:token.start()]))
         at = token.end()
         if token[2] is None:
-            if open_[-1].kind and html.startswith(_CDATA, token.start()):
-                end = html.find("]]>", token.start())
-                add(html[token.start() + len(_CDATA):end if end >= 0 else len(html)])
-                at = end + 3 if end >= 0 else len(html)
+            if open_[-1].kind and page.startswith(_CDATA, token.start()):
+                end = page.find("]]>", token.start())
+                add(page[token.start() + len(_CDATA):end if end >= 0 else len(page)])
+                at = end + 3 if end >= 0 else len(page)
             continue
         tag = token[2].lower()
         if token[1]:
@@ -99,7 +128,7 @@ def parse(html: str) -> Element:
         if open_[-1].tag == "head" and tag not in IN_HEAD:
             close({"head"}, set())
         while tag in HTML_ONLY and _kind(tag, open_[-1]):
-            open_.pop()
+            leave(len(open_) - 1)
         if tag in BLOCKS:
             close({"p"}, CELLS | {"table", "button"})
         if tag in IMPLIED_END:
@@ -107,16 +136,16 @@ def parse(html: str) -> Element:
         element = Element(tag, token[3], kind=_kind(tag, open_[-1]))
         open_[-1].children.append(element)
         if element.kind:
-            if not token[3].endswith("/") or _SLASH_IN_VALUE.search(token[3]):
-                open_.append(element)
+            if not _closes_itself(token[3]):
+                enter(element)
         elif tag in RAW:
-            end = re.compile(rf"</{tag}[^>]*>|\Z", re.I).search(html, at)
-            element.children.append(unescape(html[at:end.start()]) if tag == "textarea" else html[at:end.start()])
+            end = re.compile(rf"</{tag}(?=[\s/>]|\Z)[^>]*+>?|\Z", re.I).search(page, at)
+            element.children.append(unescape(page[at:end.start()]) if tag == "textarea" else page[at:end.start()])
             at = end.end()
         elif tag not in VOID:
-            open_.append(element)
-    if at < len(html):
-        add(unescape(html[at:]))
+            enter(element)
+    if at < len(page):
+        add(unescape(page[at:]))
     return open_[0]
 
 
@@ -143,9 +172,11 @@ class _Page:
         self.due = 0       # line breaks before the next text
         self.space = False  # a space before the next text
         self.mark = ""     # list mark before the next text
+        self.ended = False   # a block ended or began since the last text
+        self.blocks = False  # there are several blocks of text, or lines that were laid out before
 
     def break_line(self, lines: int) -> None:
-        self.due, self.space = max(self.due, lines), False
+        self.due, self.space, self.ended = max(self.due, lines), False, True
 
     def write(self, text: str, kept: bool = False) -> None:
         if not kept:
@@ -155,6 +186,8 @@ class _Page:
             text = text.strip(" ")
             if not text:
                 return
+        self.blocks |= bool(self.parts) and self.ended or kept and "\n" in text.strip()
+        self.ended = False
         if self.parts and self.due:
             self.parts.append("\n" * self.due)
         elif self.parts and self.space and not kept:
@@ -166,12 +199,23 @@ class _Page:
         return "".join(self.parts)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines, every column as wide as its widest cell; a cell is one line."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows if any(cell.strip() for cell in row)]
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(columns)]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(r, widths, strict=False)).rstrip() for r in rows)
+def _table_text(rows: list[list[_Page]]) -> str:
+    """Rows of cells as text. One-line rows line up, every column as wide as its widest cell; the cells
+    of a row in which one has several blocks follow one another, with blank lines around them."""
+    plain = [[" ".join(cell.text().split()) for cell in row] for row in rows if not any(cell.blocks for cell in row)]
+    widths = [max(map(len, column)) for column in zip_longest(*plain, fillvalue="")]
+    lines, out, apart = iter(plain), [], False
+    for row in rows:
+        blocks = any(cell.blocks for cell in row)
+        if blocks:
+            text = "\n\n".join(t for cell in row if (t := cell.text().strip("\r\n")).strip())
+        else:
+            text = "  ".join(c.ljust(w) for c, w in zip(next(lines), widths, strict=False)).rstrip()
+        if text:
+            out.append(("\n\n" if blocks or apart else "\n") if out else "")
+            out.append(text)
+            apart = blocks
+    return "".join(out)
 
 
 def render(root: Element) -> str:
@@ -219,9 +263,10 @@ def render(root: Element) -> str:
                         if node.kind != "svg" or node.tag == "foreignobject" or isinstance(child, Element))
             continue
         if tag in CELLS and tables:
-            tables[-1][-1].append(pages.pop().text())
+            tables[-1][-1].append(pages.pop())
         elif tag == "table":
-            page.write(_aligned(tables.pop()), kept=True) if any(map(any, tables[-1])) else tables.pop()
+            if text := _table_text(tables.pop()):
+                page.write(text, kept=True)
         elif tag in ("ul", "ol"):
             lists.pop()
         elif tag == "li":
