@@ -91,7 +91,8 @@ def _header_field(name: str) -> Column:
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records of the WARC files below ``path``: ``(file, offset, record_type, record_id, refers_to,
-    target_uri, payload_digest, payload)``, the payload being the block without its HTTP header.
+    target_uri, payload_digest, payload)``. The payload is the block, without its HTTP header if it is an
+    HTTP message; other records, such as ``conversion``, ``resource`` or ``warcinfo``, have no such header.
     Bytes that no record chain from the start of a file reaches are left out."""
     length = F.expr("try_cast(length_text AS long)")
     scanned = stored(_pieces(spark, path), "warc-pieces", compression="zstd")
@@ -123,7 +124,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.array_join(parts, VERSION_LINE).cast("binary").alias("piece")))
     whole = single.unionByName(joined)
     block = F.substr("piece", _header_bytes() + 1, _header_field("Content-Length").cast("int"))
-    http = F.octet_length(F.substring_index(block.cast("string"), BREAK, 1)) + len(BREAK)
+    is_http = F.coalesce(F.lower(_header_field("Content-Type")).startswith("application/http"), F.lit(False))
+    http = F.when(is_http, F.octet_length(F.substring_index(block.cast("string"), BREAK, 1)) + len(BREAK)).otherwise(0)
     return whole.select(
         "file", F.col("record").alias("offset"), _header_field("WARC-Type").alias("record_type"),
         _header_field("WARC-Record-ID").alias("record_id"), _header_field("WARC-Refers-To").alias("refers_to"),
@@ -161,8 +163,7 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     full = (records.where("record_type = 'response' AND page_id IS NOT NULL")
             .groupBy(F.col("page_id").alias("refers_to"))
             .agg(F.max(F.struct("payload_bytes", "payload_digest")).alias("full")))
-    revisit = F.col("record_type") == "revisit"
-    return records.join(full, "refers_to", "left").select(
-        "page_id", F.when(revisit, F.col("full.payload_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("full.payload_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", "refers_to")
+    revisits = records.where("record_type = 'revisit'").join(full, "refers_to", "left").select(
+        "page_id", "full.payload_bytes", "full.payload_digest", "record_type", "refers_to")
+    return (records.where("record_type <> 'revisit'")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").unionByName(revisits))
