@@ -60,18 +60,27 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation as ``array<struct<role, text>>``."""
     blocks = F.split(F.substr(formatted, F.lit(1), F.length(formatted) - len(END)), r"<\|end\|>\n", -1)
+    split = F.transform(blocks, lambda block: F.split(block, r"<\|role\|>|<\|text\|>|<\|more\|>", -1))
 
-    def turns_of(block: Column) -> Column:
-        parts = F.split(block, r"<\|role\|>|<\|text\|>|<\|more\|>", -1)  # empty, role, texts
+    def turns_of(parts: Column) -> Column:  # an empty text, the role, then the texts
         return F.transform(F.slice(parts, F.lit(3), F.size(parts) - 2),
                            lambda t: F.struct(unescape(parts[1]).alias("role"), unescape(t).alias("text")))
 
-    return F.flatten(F.transform(blocks, turns_of))
+    return F.flatten(F.transform(split, turns_of))
 
 
 def read_learned_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The texts under the loss mask, unescaped, in order."""
-    return F.transform(loss_spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["length"])))
+    """The texts under the loss mask, unescaped, in order.
+
+    They are cut from the text in UTF-32, where every character takes four bytes and is found without
+    counting from the start. A byte order mark ahead of each keeps one inside the text from being read as such."""
+    mark = F.unhex(F.lit("0000FEFF"))
+
+    def cut(wide: Column) -> Column:
+        return F.transform(loss_spans, lambda s: unescape(F.decode(
+            F.concat(mark, F.substr(wide, s["start"] * 4 + 1, s["length"] * 4)), "UTF-32")))
+
+    return F.flatten(F.transform(F.array(F.encode(formatted, "UTF-32")), cut))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

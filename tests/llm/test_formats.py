@@ -1,5 +1,8 @@
+import hashlib
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.chat import END, TEXT, conversation_digests, format_conversations, read_learned_texts, read_turns
@@ -28,6 +31,19 @@ def test_chat_format_reads_back_exactly(spark):
     assert conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_digests_equal_those_of_the_turns(spark):
+    # Made up for the test: one role only, and byte order marks at both ends of texts.
+    rows = [(1, t, "assistant", f"\ufeffturn {t} 😀\ufeff" * (t % 3)) for t in range(3000)] + [(2, 0, "user", "q"), (2, 1, "assistant", "\\<|")]
+    found = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in found:
+        turns = [(role, text) for c, _, role, text in rows if c == r["conv_id"]]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (r["n_turns"], r["turns_sha256"]) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), sha(learned))
+    assert len(found) == 2
+
+
 def test_archives_with_record_marks_inside_payloads_read_back(spark, tmp):
     record = f"{VERSION_LINE}WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     same = "<p>" + "same " * 300
@@ -62,6 +78,19 @@ def test_archives_read_whole_when_the_splits_change_meanwhile(spark, tmp):
     assert sorted((r["record_id"], bytes(r["payload"]).decode()) for r in found) == sorted((f"<urn:page:{i}>", h) for i, _, h in pages)
 
 
+def test_records_without_an_http_header_keep_their_payload(spark, tmp):
+    # Records made up for the test, as other tools write them.
+    records = [("warcinfo", "application/warc-fields", "software: x\r\n\r\nmore"), ("conversion", "text/plain", "plain text"),
+               ("resource", "text/html", "<p>a\r\n\r\n<p>b"), ("metadata", None, "k: v"), ("conversion", "text/plain", ""),
+               ("request", "application/http; msgtype=request", "POST / HTTP/1.1\r\nHost: x\r\n\r\nbody")]
+    with open(f"{tmp}/a.warc", "wb") as f:
+        for i, (kind, content, block) in enumerate(records):
+            about = f"WARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{i}>\r\n" + (f"Content-Type: {content}\r\n" if content else "")
+            f.write(f"{VERSION_LINE}{about}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+    found = {(r["record_type"], r["record_id"]): bytes(r["payload"]).decode() for r in read_warc(spark, f"{tmp}/a.warc").collect()}
+    assert found == {(kind, f"<urn:x:{i}>"): "body" if kind == "request" else block for i, (kind, _, block) in enumerate(records)}
+
+
 def test_empty_archive(spark, tmp):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp}/warc")
     assert read_warc(spark, f"{tmp}/warc").count() == 0
@@ -79,6 +108,27 @@ def test_page_layout():
     assert text_of("<pre>a\n  b</pre>") == "a\n  b"
 
 
+def test_layout_tables_keep_their_blocks():
+    cell = "<h1>Title</h1><p>one<p>two<ul><li>a<li>b</ul><pre>x\n  y</pre>"
+    assert text_of(f"<table><tr><td>{cell}</table>end") == "Title\n\none\n\ntwo\n\n- a\n- b\n\nx\n  y\n\nend"
+    assert text_of("<table><tr><td>k<td>1<br>2<tr><td>long<td><p>3</p><tr><td>menu<td><p>a<p>b<tr><td>q<td>4</table>") == (
+        "k     1 2\nlong  3\n\nmenu\n\na\n\nb\n\nq     4")
+
+
+def test_attributes_and_tags_that_never_end():
+    assert text_of("<p title=it's>one</p><p title = 'a>b' hidden=\"x>y\">no</p><i a=b=\"c>two") == "one\n\ntwo"
+    assert text_of("<script>no</scripts></script >yes<a href='") == "yes"
+    assert text_of("<svg><g a=b/><text>in</text></g></svg>&#" + "9" * 5000 + ";&#0000000065;") == "in \ufffdA"
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<b><table>" + "<div>" * 40_000 + "</b>" * 80_000, "<script>" + "</script " * 90_000,
+                                  "<svg><path " + "=" * 900_000 + "/>", "<a b='c\"" * 90_000])
+def test_broken_markup_takes_no_longer_than_other_pages(page):
+    started = time.process_time()
+    render(parse(page))
+    assert time.process_time() - started < 20  # a second or so; minutes if any part were read again for each tag
+
+
 def test_hidden_text_and_broken_markup():
     assert text_of("a<script>if (x</p>1) '<b>'</script><style>p{}</style><!-- no --> b") == "a b"
     assert text_of('<p hidden>no<p style="display: none">no<p>yes<div style="VISIBILITY:hidden">no</div>') == "yes"
