@@ -20,7 +20,8 @@ from millrace.llm.storage import load_model, send_model, stored
 from millrace.plans.tables import read_table
 
 DOCUMENTS_PER_LANGUAGE = 2_000  # texts that the model learns from, at most about
-UNITS = 60_000                  # known words, and known n-grams of each length, at most
+UNITS = 60_000                  # known words, and known n-grams of each length, at most: the ones with the
+                                # largest share in any one language, so that rare languages keep theirs
 LONGEST = 5
 UNKNOWN = "und"
 _REMEMBERED = 100_000           # unseen words whose scores a task keeps
@@ -81,9 +82,11 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     totals = {(r["size"], r["lang"]): r["times"] for r in counts.groupBy("size", "lang").agg(F.sum("times").alias("times")).collect()}
     model = LanguageModel(languages, [], [])
     for size in range(LONGEST + 1):
+        share = F.create_map(*[F.lit(x) for l in languages for x in (l, 1 / max(1, totals.get((size, l), 0)))])
         by = [F.coalesce(F.sum(F.when(F.col("lang") == l, F.col("times"))), F.lit(0)).alias(f"n{i}") for i, l in enumerate(languages)]
-        units = (counts.where(F.col("size") == size).groupBy("unit").agg(F.sum("times").alias("all"), *by)
-                 .where("all > 1").orderBy(F.desc("all"), "unit").limit(UNITS).toPandas())
+        units = (counts.where(F.col("size") == size).groupBy("unit").agg(
+            F.sum("times").alias("all"), F.max(F.col("times") * share[F.col("lang")]).alias("share"), *by)
+                 .where("all > 1").orderBy(F.desc("share"), "unit").limit(UNITS).toPandas())
         total = np.array([totals.get((size, l), 0) for l in languages], float)
         model.units.append({u: i for i, u in enumerate(units["unit"])})
         seen_by = units[[f"n{i}" for i in range(len(languages))]].to_numpy(float)
