@@ -2,7 +2,11 @@
 
 import os
 
+import pytest
+from pyspark.errors import PythonException
+
 from millrace.operators.characters import fetch_failures
+from millrace.sources.crawl import fetch_missing
 from millrace.sources.rest import fetch_to_table, fetch_with_retries
 
 # Responses made up for the test, per id and attempt.
@@ -63,3 +67,30 @@ def test_a_response_that_is_cut_off_becomes_data(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", cut_off)
     status, body, error = http_fetch("https://example.org/")({"character_id": 1}, 1)
     assert (status, body) == (None, None) and error.startswith("IncompleteRead")
+
+
+def test_a_crawl_goes_on_where_it_broke_off(spark, tmp):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(request, attempt):
+        calls.add(1)
+        return scripted(request, attempt)
+
+    def breaking(request, attempt):
+        if request["character_id"] == 2 and attempt == 3:
+            raise RuntimeError("the task dies here")
+        return counting(request, attempt)
+
+    ids = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,), (None,)], "character_id bigint").coalesce(1)
+    record = os.path.join(tmp, "record")
+    fetch_missing(ids.where("character_id = 1"), breaking, record).collect()
+    with pytest.raises(PythonException):
+        fetch_missing(ids.where("character_id = 2"), breaking, record).collect()
+    crawled = fetch_missing(ids, counting, record, max_attempts=4)
+    calls.value = 0
+    expected = {1: (1, 0, 200, None), 2: (2, 1, 200, None), 3: (0, 1, 404, "HTTP 404"), 4: (0, 4, None, "timeout")}
+    for _ in range(2):  # read again, nothing is requested again
+        assert {r.character_id: (r.n_recorded, r.n_requested, r.http_status, r.error) for r in crawled.collect()} == expected
+        assert calls.value == 1 + 1 + 4
+    again = fetch_missing(ids, counting, record, max_attempts=4)
+    assert again.where("n_requested > 0").count() == 0 and calls.value == 6

@@ -11,6 +11,7 @@ from millrace.functions.text import line_key
 from millrace.operators.events import EVENT_SCHEMA, EVENT_SCHEMA_WITH_FILE, normalized_type
 from millrace.sinks import keyed
 from millrace.streaming import files as sf
+from millrace.streaming.history import append_counts, count_history, counts_after
 from millrace.streaming.reports import batch_file_report
 from millrace.streaming.stateful import first_arrival, running_count, upsert_each_batch, windowed_count
 
@@ -140,3 +141,36 @@ def test_byte_cap_admits_whole_files_per_batch(spark, tmp):
         per_batch.setdefault(r.batch_id, []).append(r.n_rows)
     assert sum(r.n_rows for r in report) == 80 and len(per_batch) >= 2
     assert all(n == 20 for rows in per_batch.values() for n in rows)
+
+
+def test_count_history_reads_as_it_stood_after_any_file(spark, tmp):
+    landing, history, chk = (os.path.join(tmp, x) for x in ("in", "history", "chk"))
+    files = {"a.txt": "x,1\ny,1\n\n", "b.txt": "x,2\nx,3\n", "c.txt": "y,2\nz\n", "d.txt": "x,4\n"}
+    for i, (name, text) in enumerate(files.items()):
+        land(landing, name, text)
+        if i != 1:  # b and c share a batch
+            sf.drain(append_counts(sf.text_stream(spark, landing, with_file=True), line_key("value", strip=False), history, chk))
+    expected, counts = set(), {}
+    for name, text in files.items():
+        keys = [line.split(",")[0] for line in text.splitlines()]
+        counts = {k: counts.get(k, 0) + keys.count(k) for k in {*counts, *keys}}
+        expected |= {(name, k, counts[k]) for k in keys}
+    rows = count_history(spark, history).collect()
+    assert {(os.path.basename(r["file_path"]), r["key"], r["count"]) for r in rows} == expected
+    after_b = next(r["file_path"] for r in rows if r["file_path"].endswith("b.txt"))
+    assert {tuple(r) for r in counts_after(spark, history, after_b).collect()} == {("x", 3), ("y", 1), ("", 1)}
+    with pytest.raises(ValueError):
+        append_counts(sf.text_stream(spark, landing, with_file=True), line_key("value"), history, chk + "-new")
+
+
+def test_a_repeated_batch_adds_nothing_to_the_history(spark, tmp):
+    landing, history, chk = (os.path.join(tmp, x) for x in ("in", "history", "chk"))
+    run = lambda: sf.drain(append_counts(sf.text_stream(spark, landing, with_file=True), line_key("value"), history, chk))
+    land(landing, "a.txt", "x\nx\n")
+    run()
+    before = sorted(os.listdir(f"{history}/batch_id=0"))
+    for name in ("0", ".0.crc"):
+        os.remove(f"{chk}/commits/{name}")  # as if the stream had died before it noted the batch
+    run()
+    assert sorted(os.listdir(f"{history}/batch_id=0")) == before
+    assert [tuple(r)[1:] for r in count_history(spark, history).collect()] == [("x", 2)]
