@@ -5,6 +5,7 @@ beginnings catch inflected forms. Terms weigh more the more their presence depen
 document's nearest examples by cosine vote on its score with their similarity. The search is exact:
 examples lie in blocks, and the greatest weight that a common term has in a block bounds what it can
 add to the cosines there, so only blocks whose bound reaches the neighbours found so far are opened.
+Documents are scored a few at a time, and a block is opened once for all of them that reach it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ PRIOR_VOTE = 1.0            # the rate of toxic labels votes like so many neighb
 REJECTED = 0.7
 BLOCK = 32                  # examples in a block
 COMMON = 1 / 10             # part of the examples that share a common term, at least
+TOGETHER = 128              # documents scored together
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -41,32 +43,46 @@ def word_terms(word: str) -> list[int]:
     return [xxh3_64_intdigest(t.encode("utf-8", "replace")) for t in (word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word)))]
 
 
-def text_terms(text: str | None, terms: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct terms of a text in ascending order and how often each occurs; ``terms`` gives those of a word."""
-    found = [terms[w] for w in _LETTERS.findall(text.lower())] if text else []
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    ordered = np.sort(np.concatenate(found))
+def text_terms(text: str | None, terms: TermsOfWords) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms of a text in ascending order and how often each occurs; ``terms`` gives those of its words."""
+    ordered = np.sort(terms.of(_LETTERS.findall(text.lower()) if text else []))
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
     return ordered[starts], np.diff(np.append(starts, len(ordered)))
 
 
-class TermsOfWords(dict):
-    """Terms of each word, as hashes or, with the sorted hashes of the known terms, as their places there."""
+class TermsOfWords:
+    """Terms of words, as hashes or, with the sorted hashes of the known terms, as their places there.
+    About ``size`` words are remembered, each as a row of a table."""
 
     def __init__(self, keys: np.ndarray | None = None, size: int = 300_000) -> None:
-        super().__init__()
-        self.keys, self.size = keys, size
-
-    def __missing__(self, word: str) -> np.ndarray:
-        terms = np.array(word_terms(word), np.uint64)
+        self.keys, self.rows = keys, {}
+        self.table = np.empty((size, 1 + len(BEGINNINGS)), np.uint64 if keys is None else np.int64)
+        self.none = np.int64(-1).astype(self.table.dtype)  # fills the rows of short words
+
+    def _remember(self, words: list[str]) -> None:
+        terms = np.full((len(words), self.table.shape[1]), np.int64(-1).astype(np.uint64))
+        for row, word in zip(terms, words, strict=True):
+            found = word_terms(word)
+            row[:len(found)] = found
         if self.keys is not None:
             at = np.searchsorted(self.keys, terms)
-            terms = at[self.keys[np.minimum(at, len(self.keys) - 1)] == terms] if len(self.keys) else at[:0]
-        if len(self) >= self.size:
-            self.clear()
-        self[word] = terms
-        return terms
+            known = self.keys[np.minimum(at, len(self.keys) - 1)] == terms if len(self.keys) else np.zeros(terms.shape, bool)
+            terms = np.where(known, at, -1)
+        first = len(self.rows)
+        self.table[first:first + len(words)] = terms
+        self.rows.update(zip(words, range(first, first + len(words)), strict=True))
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The terms of all ``words``, repeated ones included."""
+        new = {w for w in words if w not in self.rows}
+        if len(self.rows) + len(new) > len(self.table):
+            self.rows, new = {}, set(words)
+            if len(new) > len(self.table):
+                self.table = np.empty((len(new), self.table.shape[1]), self.table.dtype)
+        if new:
+            self._remember(list(new))
+        found = self.table[np.fromiter(map(self.rows.__getitem__, words), np.intp, len(words))].ravel()
+        return found[found != self.none]
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -81,7 +97,6 @@ class CommonTerms(NamedTuple):
     column: np.ndarray   # of each term in ``weights``, -1 for rare terms
     weights: np.ndarray  # a row for each example, with zeros up to whole blocks
     tops: np.ndarray     # the greatest weight of each term in each block of examples
-    lengths: np.ndarray  # of the rows of ``weights``
 
 
 @dataclass
@@ -112,7 +127,7 @@ class ToxicityScorer:
         weights = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, column.max(initial=-1) + 1), np.float32)
         owner = np.repeat(column, uses)
         weights[self.numbers[owner >= 0], owner[owner >= 0]] = self.weights[owner >= 0]
-        return CommonTerms(column, weights, weights.reshape(-1, BLOCK, weights.shape[1]).max(1), np.sqrt((weights ** 2).sum(1)))
+        return CommonTerms(column, weights, weights.reshape(-1, BLOCK, weights.shape[1]).max(1))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Places of a text's known terms and their weights, of length 1 together."""
@@ -120,44 +135,47 @@ class ToxicityScorer:
         weights = (1 + np.log(times)) * self.idf[terms]
         return terms, weights / np.sqrt(weights @ weights) if len(terms) else weights
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the nearest examples, best first; of equals the one with the smaller number.
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the numbers and cosines of the nearest examples, best first; of equals the one
+        with the smaller number.
 
         Rare terms have short lists and most of the weight, so they are added up first. Common terms are
-        looked up only in blocks, and there for examples, that they could still bring among the nearest."""
+        looked up only in blocks that they could still bring among the nearest."""
         common = self.common
-        column = common.column[terms]
-        rare, shared = column < 0, column[column >= 0]
-        starts, ends = self.edges[terms[rare]], self.edges[terms[rare] + 1]
-        postings = _runs(starts, ends - starts)
-        added = np.repeat(weights[rare], ends - starts) * self.weights[postings]
-        scores = np.bincount(self.numbers[postings], added, len(common.weights)).astype(float)
-        if len(shared):
-            weight = weights[~rare].astype(np.float32)
-            more = lambda examples: common.weights[examples[:, None], shared] @ weight
-            leading = np.argpartition(scores, -NEIGHBOURS)[-NEIGHBOURS:] if len(scores) > NEIGHBOURS else np.arange(len(scores))
-            least = (scores[leading] + more(leading)).min() * (1 - 1e-5)  # rounding must not hide a neighbour
-            tops = scores.reshape(-1, BLOCK).max(1) + common.tops[:, shared] @ weight
-            reach = scores + np.sqrt(weight @ weight) * common.lengths
-            near = np.flatnonzero((reach >= least) & np.repeat(tops >= least, BLOCK))
-            scores[near] += more(near)
-        else:
-            near = np.flatnonzero(scores)
-        near = near[scores[near] > 0]
-        if len(near) > NEIGHBOURS:
-            near = near[scores[near] >= np.partition(scores[near], -NEIGHBOURS)[-NEIGHBOURS]]
+        scores = np.zeros((len(vectors), len(common.weights)))
+        shared = np.zeros((len(vectors), common.weights.shape[1]), np.float32)
+        least = np.zeros((len(vectors), 1))
+        for n, (terms, weights) in enumerate(vectors):
+            column = common.column[terms]
+            rare = column < 0
+            shared[n, column[~rare]] = weights[~rare]
+            starts, ends = self.edges[terms[rare]], self.edges[terms[rare] + 1]
+            postings = _runs(starts, ends - starts)
+            added = np.repeat(weights[rare], ends - starts) * self.weights[postings]
+            scores[n] = np.bincount(self.numbers[postings], added, len(common.weights))
+            leading = np.argpartition(scores[n], -NEIGHBOURS)[-NEIGHBOURS:] if scores.shape[1] > NEIGHBOURS else slice(None)
+            least[n] = (scores[n, leading] + common.weights[leading] @ shared[n]).min(initial=np.inf)
+        bounds = scores.reshape(len(vectors), -1, BLOCK).max(2, initial=0) + shared @ common.tops.T
+        reached = bounds >= least * (1 - 1e-5)  # rounding must not hide a neighbour
+        for block in np.flatnonzero(reached.any(0)):
+            some, near = slice(block * BLOCK, (block + 1) * BLOCK), np.flatnonzero(reached[:, block])
+            scores[near, some] += shared[near] @ common.weights[some].T
+        return [self._best(row) for row in scores]
+
+    @staticmethod
+    def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        last = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
+        near = np.flatnonzero((scores >= last) & (scores > 0))
         best = near[np.lexsort((near, -scores[near]))][:NEIGHBOURS]
         return best, scores[best]
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """The score of a text and its nearest examples."""
-        terms, weights = self.vector(text)
-        if not len(terms):
-            return self.prior, []
-        best, cosines = self.nearest(terms, weights)
-        return _voted(cosines, self.worth[best], self.toxic[best], self.prior), [
-            {"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
-            for i, c in zip(best[:3], cosines[:3], strict=True)]
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[dict]]]:
+        """The score of each text and its nearest examples."""
+        for first in range(0, len(texts), TOGETHER):
+            for best, cosines in self.nearest([self.vector(t) for t in texts[first:first + TOGETHER]]):
+                yield (_voted(cosines, self.worth[best], self.toxic[best], self.prior) if len(best) else self.prior), [
+                    {"doc_id": int(self.ids[i]), "similarity": float(c), "toxic": int(self.toxic[i])}
+                    for i, c in zip(best[:3], cosines[:3], strict=True)]
 
 
 def _voted(cosines: np.ndarray, worth: np.ndarray, toxic: np.ndarray, prior: float) -> float:
@@ -257,7 +275,7 @@ def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = load_model(sent)
         for frame in frames:
-            found = [scorer.score(t) for t in frame["text"]]
+            found = list(scorer.score(frame["text"].tolist()))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": [s for s, _ in found],
                                 "neighbours": [n for _, n in found]})
 
@@ -273,7 +291,7 @@ def without_toxic(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     def score(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = load_model(sent)
         for texts in frames:
-            yield pd.Series([scorer.score(t)[0] for t in texts], dtype=float)
+            yield pd.Series([score for score, _ in scorer.score(texts.tolist())], dtype=float)
 
     return docs.where(score("text") < REJECTED)
 
