@@ -124,10 +124,11 @@ class ToxicityScorer:
         uses = np.diff(self.edges)
         column = np.where(uses > COMMON * len(self.ids), 0, -1)
         column[column == 0] = np.arange(np.count_nonzero(column == 0))
-        weights = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, column.max(initial=-1) + 1), np.float32)
+        blocks = -(-len(self.ids) // BLOCK)
+        weights = np.zeros((blocks * BLOCK, column.max(initial=-1) + 1), np.float32)
         owner = np.repeat(column, uses)
         weights[self.numbers[owner >= 0], owner[owner >= 0]] = self.weights[owner >= 0]
-        return CommonTerms(column, weights, weights.reshape(-1, BLOCK, weights.shape[1]).max(1))
+        return CommonTerms(column, weights, weights.reshape(blocks, BLOCK, weights.shape[1]).max(1))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Places of a text's known terms and their weights, of length 1 together."""
@@ -155,7 +156,7 @@ class ToxicityScorer:
             scores[n] = np.bincount(self.numbers[postings], added, len(common.weights))
             leading = np.argpartition(scores[n], -NEIGHBOURS)[-NEIGHBOURS:] if scores.shape[1] > NEIGHBOURS else slice(None)
             least[n] = (scores[n, leading] + common.weights[leading] @ shared[n]).min(initial=np.inf)
-        bounds = scores.reshape(len(vectors), -1, BLOCK).max(2, initial=0) + shared @ common.tops.T
+        bounds = scores.reshape(len(vectors), len(common.tops), BLOCK).max(2, initial=0) + shared @ common.tops.T
         reached = bounds >= least * (1 - 1e-5)  # rounding must not hide a neighbour
         for block in np.flatnonzero(reached.any(0)):
             some, near = slice(block * BLOCK, (block + 1) * BLOCK), np.flatnonzero(reached[:, block])

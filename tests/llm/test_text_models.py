@@ -86,6 +86,13 @@ def test_rare_toxic_wording_is_found(spark):
     assert {r["doc_id"] for r in score_toxicity(more, scorer).where("score >= 0.7").collect()} == set(range(15))
 
 
+def test_examples_that_share_no_common_term(spark):
+    docs = spark.createDataFrame([(i, f"{chr(97 + i) * 7}", None, None) for i in range(24)], DOCS)
+    scorer = fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(24)], "doc_id long, toxic int"))
+    assert scorer.common.weights.shape[1] == 0
+    assert [[n["doc_id"] for n in near] for _, near in scorer.score(["ccccccc", "other", None])] == [[2], [], []]
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     docs = spark.createDataFrame([(1, "a b", None, None)], DOCS)
     scorer = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
