@@ -252,18 +252,24 @@ def _index(examples, keys: np.ndarray, idf: np.ndarray, worth: dict[int, float],
     sizes = lists[0].value_lengths().to_numpy(zero_copy_only=False).astype(int)
     terms, times = (x.flatten().to_numpy(zero_copy_only=False) for x in lists)
     ids, toxic = (examples[c].to_numpy().astype(np.int64) for c in ("doc_id", "toxic"))
-    weights = ((1 + np.log(times)) * idf[terms]).astype(np.float32)
-    owner = np.repeat(np.arange(len(ids)), sizes)
-    weights /= np.sqrt(np.bincount(owner, weights.astype(float) ** 2, len(ids)))[owner].astype(np.float32)
-    by_weight = np.lexsort((weights, owner))
+    filled = np.flatnonzero(sizes)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    weights = np.log(times, dtype=np.float32)  # the driver holds few arrays of this length at once
+    weights += 1
+    weights *= idf.astype(np.float32)[terms]
+    weights /= np.repeat(np.sqrt(np.add.reduceat(weights * weights, starts, dtype=float)).astype(np.float32), sizes[filled])
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    top = np.flatnonzero(weights == np.repeat(np.maximum.reduceat(weights, starts), sizes[filled]))
     heaviest = np.full(len(ids), -1)
-    heaviest[owner[by_weight]] = terms[by_weight]  # the last one written stays
+    heaviest[owner[top]] = terms[top]
     used = np.lexsort((ids, heaviest))[np.count_nonzero(heaviest < 0):]
     number = np.zeros(len(ids), np.int32)
     number[used] = np.arange(len(used))
-    order = np.lexsort((number[owner], terms))
-    terms, numbers, weights = terms[order], number[owner[order]], weights[order]
-    edges = np.searchsorted(terms, np.arange(len(keys) + 1))
+    numbers = number[owner]
+    del owner, times
+    order = np.lexsort((numbers, terms))
+    numbers, weights = numbers[order], weights[order]
+    edges = np.append(0, np.cumsum(np.bincount(terms, minlength=len(keys))))
     counts = np.array([worth[t] for t in toxic[used].tolist()], float)
     return ToxicityScorer(keys, idf, edges, numbers, weights, ids[used], toxic[used], counts, rows.get(1, 0) / max(1, sum(rows.values())))
 
