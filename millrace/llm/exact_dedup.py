@@ -43,20 +43,28 @@ def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
 
 def _slots(hashes: np.ndarray, segment: int, segments: int) -> np.ndarray:
     """Three slots for each key, in neighbouring segments of the table."""
-    first = ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-    mask = np.uint64(segment - 1)
-    return np.stack([(first + i) * segment + ((hashes >> np.uint64(10 * i)) & mask).astype(np.int64) for i in range(3)])
+    first = ((hashes >> np.uint64(32)) * np.uint64(segments * segment) >> np.uint64(32)).astype(np.int64)
+    within = [((hashes >> np.uint64(shift)) & np.uint64(segment - 1)).astype(np.int64) for shift in (18, 0)]
+    return np.stack([first, (first + segment) ^ within[0], (first + 2 * segment) ^ within[1]])
+
+
+def _fingerprints(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))).astype(np.uint16)
 
 
 def build_fuse_filter(keys: np.ndarray) -> tuple[int, int, np.ndarray]:
     """``(seed, segment length, fingerprints)`` for distinct 64-bit ``keys``.
 
     Keys that are alone in a slot are taken out round by round; in reverse order each then sets its
-    slot so that its three slots combine to its fingerprint. A seed that leaves a core is replaced."""
-    segment = 1 << max(2, min(10, int(np.log2(len(keys) + 1) / 1.7)))
-    segments = int(np.ceil(len(keys) * (1.13 if len(keys) > 50_000 else 1.3) / segment)) + 2
+    slot so that its three slots combine to its fingerprint. A seed that leaves a core is replaced, and
+    the table grows a little with each. Small sets need more room for each key than large ones, and
+    segments must grow with the set."""
+    log_keys = np.log(max(2, len(keys)))
+    segment = 1 << min(18, int(log_keys / np.log(3.33) + 2.25))
+    room = max(1.125, 0.875 + 0.25 * np.log(1e6) / log_keys)
     for seed in range(1, 1000):
         hashes = _mix(keys, seed)
+        segments = max(1, int(np.ceil(len(keys) * room * (1 + (seed - 1) / 50) / segment)) - 2)
         slots = _slots(hashes, segment, segments)
         size = (segments + 2) * segment
         holders = np.bincount(slots.ravel(), minlength=size)
@@ -75,7 +83,7 @@ def build_fuse_filter(keys: np.ndarray) -> tuple[int, int, np.ndarray]:
             table = np.zeros(size, np.uint16)
             for taken, slot in reversed(order):
                 mine = slots[:, taken]
-                table[slot] = hashes[taken].astype(np.uint16) ^ np.bitwise_xor.reduce(table[mine], axis=0)
+                table[slot] = _fingerprints(hashes[taken]) ^ np.bitwise_xor.reduce(table[mine], axis=0)
             return seed, segment, table
     raise ValueError("keys repeat")
 
@@ -84,7 +92,7 @@ def probe_fuse_filter(seed: int, segment: int, table: np.ndarray, keys: np.ndarr
     """False for each key that is certainly not in the filter."""
     hashes = _mix(keys, seed)
     slots = _slots(hashes, segment, len(table) // segment - 2)
-    return np.bitwise_xor.reduce(table[slots], axis=0) == hashes.astype(np.uint16)
+    return np.bitwise_xor.reduce(table[slots], axis=0) == _fingerprints(hashes)
 
 
 def _keys(digests: pd.Series) -> np.ndarray:

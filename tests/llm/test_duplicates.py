@@ -74,7 +74,7 @@ def test_near_duplicates_of_nothing_and_rows_without_ids(spark):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["2", "None"]
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 1000, 60_000])
+@pytest.mark.parametrize("count", [0, 1, 2, 1000, 60_000, 99_000, 400_000])
 def test_fuse_filter_holds_its_keys_and_few_others(count):
     keys = np.random.default_rng(count).integers(0, 2**63, 2 * count + 2000).astype(np.uint64)
     built = build_fuse_filter(keys[:count])
