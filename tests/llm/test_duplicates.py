@@ -99,6 +99,13 @@ def test_exact_duplicates_across_and_within_loads(spark):
     assert all(r["doc_id"] == r["keep_id"] for r in found if r["kept"])
 
 
+def test_a_snapshot_of_one_full_bucket_is_built(spark):
+    docs = spark.range(105_000).select(F.col("id").alias("doc_id"), (F.col("id") % 97_000).cast("string").alias("text"))
+    found = deduplicate(docs.where("doc_id < 97000"), docs.where("doc_id >= 97000"))
+    assert found.count() == 105_000 and found.where("kept").count() == 97_000
+    assert found.where("kept AND doc_id >= 97000").count() == 8000
+
+
 @pytest.mark.parametrize("known", [0, 3])
 def test_a_large_batch_is_screened_in_slices(spark, monkeypatch, known):
     monkeypatch.setattr(exact_dedup, "BUCKET_TEXTS", 50)
