@@ -174,3 +174,12 @@ def test_a_repeated_batch_adds_nothing_to_the_history(spark, tmp):
     run()
     assert sorted(os.listdir(f"{history}/batch_id=0")) == before
     assert [tuple(r)[1:] for r in count_history(spark, history).collect()] == [("x", 2)]
+
+
+def test_a_stream_of_empty_files_has_an_empty_report(spark, tmp):
+    landing = os.path.join(tmp, "in")
+    os.makedirs(landing)
+    open(os.path.join(landing, "empty.csv"), "w").close()
+    report = batch_file_report(spark, sf.text_stream(spark, landing, max_files=1, with_file=True),
+                               os.path.join(tmp, "report"), os.path.join(tmp, "chk"))
+    assert report.count() == 0
