@@ -23,7 +23,7 @@ Shingles are compared as 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -42,6 +42,7 @@ from millrace.plans.tables import read_table
 GROUP_SIZE = 48            # members of a group, on average
 SLACK = 0.05               # by which part of a set its lead is longer than needed to share one shingle
 FREQUENT_LIMIT = 100_000   # shingles that the global order puts last; the order never changes the result
+ROWS_AT_ONCE = 1_000       # texts that a task holds with their shingles, but for counting repeated ones
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(4, 5),
@@ -111,12 +112,19 @@ def _per(*columns: str) -> WindowSpec:
     return Window.partitionBy(*columns)
 
 
+def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, at most ``ROWS_AT_ONCE`` at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _profile(size: int):
     """Size and hash of every document's set, and the most repeated shingles of the task."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, times = np.empty(0, np.uint64), np.empty(0, np.int64)
         for batch in batches:
-            sets = [shingle_set(t, size) for t in batch.column(1).to_pylist()]
+            sets = [shingle_set(t, size) for part in _few_rows([batch]) for t in part.column(1).to_pylist()]
             n = len(sets)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -134,7 +142,8 @@ def _profile(size: int):
 
 def _most_repeated(shingles: np.ndarray, times: np.ndarray, sets: list[np.ndarray]):
     """Add a batch to the running counts and keep the largest ones."""
-    found = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]))
+    found = np.concatenate([np.empty(0, np.uint64), *sets])
+    found.sort()
     starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.empty(0, np.int64)
     counts = np.diff(np.append(starts, len(found)))
     keep = counts > 1
@@ -164,7 +173,7 @@ def _leading(size: int, threshold: Fraction, frequent: np.ndarray):
         return shingles[np.argsort(late, kind="stable")[:count]]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             sets = [shingle_set(t, size) for t in batch.column(1).to_pylist()]
             full = np.array([len(s) > 0 for s in sets], bool)
             sets = [s for s in sets if len(s)]
@@ -195,7 +204,7 @@ def _assign_groups(postings: DataFrame) -> DataFrame:
 def _candidate_sets(size: int, field: np.ndarray):
     """Shingle sets of the documents that may be in a group; the join that follows is exact."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(may_contain(field, ids)))
             yield pa.RecordBatch.from_arrays([

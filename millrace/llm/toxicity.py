@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import cached_property
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -74,14 +75,17 @@ class TermsOfWords:
 
     def of(self, words: list[str]) -> np.ndarray:
         """The terms of all ``words``, repeated ones included."""
-        new = {w for w in words if w not in self.rows}
-        if len(self.rows) + len(new) > len(self.table):
-            self.rows, new = {}, set(words)
-            if len(new) > len(self.table):
-                self.table = np.empty((len(new), self.table.shape[1]), self.table.dtype)
-        if new:
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), np.intp, len(words))
+        missing = np.flatnonzero(rows < 0).tolist()
+        if missing:
+            new = {words[i] for i in missing}
+            if len(self.rows) + len(new) > len(self.table):
+                self.rows, new, missing = {}, set(words), range(len(words))
+                if len(new) > len(self.table):
+                    self.table = np.empty((len(new), self.table.shape[1]), self.table.dtype)
             self._remember(list(new))
-        found = self.table[np.fromiter(map(self.rows.__getitem__, words), np.intp, len(words))].ravel()
+            rows[missing] = [self.rows[words[i]] for i in missing]
+        found = self.table[rows].ravel()
         return found[found != self.none]
 
 
@@ -116,8 +120,12 @@ class ToxicityScorer:
     def __post_init__(self) -> None:
         self.terms = TermsOfWords(self.keys)
 
+    def arrays(self) -> tuple:
+        """What a scorer is made from. Sent to tasks as it is, a worker holds it once and not also as bytes."""
+        return tuple(getattr(self, f.name) for f in fields(self))
+
     def __reduce__(self):
-        return ToxicityScorer, tuple(getattr(self, f.name) for f in fields(self))
+        return ToxicityScorer, self.arrays()
 
     @cached_property
     def common(self) -> CommonTerms:
@@ -126,8 +134,9 @@ class ToxicityScorer:
         column[column == 0] = np.arange(np.count_nonzero(column == 0))
         blocks = -(-len(self.ids) // BLOCK)
         weights = np.zeros((blocks * BLOCK, column.max(initial=-1) + 1), np.float32)
-        owner = np.repeat(column, uses)
-        weights[self.numbers[owner >= 0], owner[owner >= 0]] = self.weights[owner >= 0]
+        for term in np.flatnonzero(column >= 0):  # term by term, which needs no further arrays of all postings
+            postings = slice(self.edges[term], self.edges[term + 1])
+            weights[self.numbers[postings], column[term]] = self.weights[postings]
         return CommonTerms(column, weights, weights.reshape(blocks, BLOCK, weights.shape[1]).max(1))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -277,10 +286,10 @@ def _index(examples, keys: np.ndarray, idf: np.ndarray, worth: dict[int, float],
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     """``(doc_id, score, neighbours)`` for every row: the score from 0 to 1 and the nearest examples as evidence.
     Texts without any word of the examples, NULL and empty ones included, get the rate of toxic labels."""
-    sent = send_model(docs.sparkSession, scorer)  # bounded by the numbers of examples and terms
+    sent = docs.sparkSession.sparkContext.broadcast(scorer.arrays())  # bounded by the numbers of examples and terms
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = load_model(sent)
+        scorer = ToxicityScorer(*sent.value)
         for frame in frames:
             found = list(scorer.score(frame["text"].tolist()))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "score": [s for s, _ in found],
@@ -292,11 +301,11 @@ def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
 
 def without_toxic(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
     """The rows of ``docs`` that score below ``REJECTED``, decided where they are read."""
-    sent = send_model(docs.sparkSession, scorer)
+    sent = docs.sparkSession.sparkContext.broadcast(scorer.arrays())
 
     @F.pandas_udf("double")
     def score(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = load_model(sent)
+        scorer = ToxicityScorer(*sent.value)
         for texts in frames:
             yield pd.Series([score for score, _ in scorer.score(texts.tolist())], dtype=float)
 

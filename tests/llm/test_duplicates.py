@@ -1,12 +1,15 @@
 import hashlib
 import random
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import exact_dedup
+from millrace.llm import exact_dedup, ngram_join
 from millrace.llm.exact_dedup import build_fuse_filter, deduplicate, probe_fuse_filter, unique_documents
+from millrace.llm.ids import FILTER_BITS
 from millrace.llm.ngram_join import near_duplicate_components, one_of_each_component
 
 DOCS = "doc_id long, text string, n_shingles string, component_id string"
@@ -63,6 +66,17 @@ def test_one_large_group_of_near_copies_is_one_component(spark):
     assert {r["component_id"] for r in near_duplicate_components(spark.createDataFrame(rows, DOCS)).collect()} == {0}
 
 
+def test_a_large_batch_is_shingled_a_few_rows_at_a_time(monkeypatch):
+    monkeypatch.setattr(ngram_join, "ROWS_AT_ONCE", 10)
+    texts = [f"a b c d e{i}" for i in range(25)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(25), pa.int64()), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+    for scan in (ngram_join._leading(5, Fraction(4, 5), np.empty(0, np.uint64)),
+                 ngram_join._candidate_sets(5, np.full(FILTER_BITS // 64, 2**64 - 1, np.uint64))):
+        found = list(scan(iter([batch])))
+        assert [b.num_rows for b in found] == [10, 10, 5]
+        assert [i for b in found for i in b.column(0).to_pylist()] == list(range(25))
+
+
 def test_near_duplicates_of_nothing_and_rows_without_ids(spark):
     assert near_duplicate_components(spark.createDataFrame([], DOCS)).count() == 0
     text = "a b c d e f g h"

@@ -2,6 +2,7 @@ import math
 import os
 import pickle
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import numpy as np
 from millrace.llm import toxicity
 from millrace.llm.language import fit_language_model, identify_languages
 from millrace.llm.token_counts import LongestMatchCounter, count_tokens
-from millrace.llm.toxicity import NEIGHBOURS, fit_toxicity, score_toxicity, without_toxic
+from millrace.llm.toxicity import NEIGHBOURS, ToxicityScorer, fit_toxicity, score_toxicity, without_toxic
 
 DOCS = "doc_id long, text string, score string, label string"
 
@@ -93,6 +94,18 @@ def test_examples_that_share_no_common_term(spark):
     assert [[n["doc_id"] for n in near] for _, near in scorer.score(["ccccccc", "other", None])] == [[2], [], []]
 
 
+def test_common_terms_are_laid_out_without_copies_of_all_postings():
+    terms, examples = 400, 320  # every example has every term
+    scorer = ToxicityScorer(np.arange(terms, dtype=np.uint64), np.ones(terms), np.arange(terms + 1) * examples,
+                            np.tile(np.arange(examples, dtype=np.int32), terms), np.full(terms * examples, 0.05, np.float32),
+                            np.arange(examples), np.zeros(examples, int), np.ones(examples), 0.0)
+    tracemalloc.start()
+    common = scorer.common
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (common.weights == np.float32(0.05)).all() and peak < 1.5 * common.weights.nbytes
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     docs = spark.createDataFrame([(1, "a b", None, None)], DOCS)
     scorer = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
