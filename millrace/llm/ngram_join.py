@@ -42,7 +42,8 @@ from millrace.plans.tables import read_table
 GROUP_SIZE = 48            # members of a group, on average
 SLACK = 0.05               # by which part of a set its lead is longer than needed to share one shingle
 FREQUENT_LIMIT = 100_000   # shingles that the global order puts last; the order never changes the result
-ROWS_AT_ONCE = 1_000       # texts that a task holds with their shingles, but for counting repeated ones
+ROWS_AT_ONCE = 1_000       # texts that a task holds with their shingles
+COUNTED_AT_ONCE = 1 << 22  # shingles that a task holds to find repeated ones
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(4, 5),
@@ -122,16 +123,18 @@ def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _profile(size: int):
     """Size and hash of every document's set, and the most repeated shingles of the task."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, times = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for batch in batches:
-            sets = [shingle_set(t, size) for part in _few_rows([batch]) for t in part.column(1).to_pylist()]
+        repeated = RepeatedShingles()
+        for batch in _few_rows(batches):
+            sets = [shingle_set(t, size) for t in batch.column(1).to_pylist()]
             n = len(sets)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
                 names=["doc_id", "n_shingles", "set_hash", "shingle", "times"])
-            shingles, times = _most_repeated(shingles, times, sets)
+            for s in sets:
+                repeated.add(s)
+        shingles, times = repeated.most()
         n = len(shingles)
         yield pa.RecordBatch.from_arrays([
             pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
@@ -140,22 +143,49 @@ def _profile(size: int):
     return scan
 
 
-def _most_repeated(shingles: np.ndarray, times: np.ndarray, sets: list[np.ndarray]):
-    """Add a batch to the running counts and keep the largest ones."""
-    found = np.concatenate([np.empty(0, np.uint64), *sets])
-    found.sort()
-    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.empty(0, np.int64)
-    counts = np.diff(np.append(starts, len(found)))
-    keep = counts > 1
-    both = np.concatenate([shingles, found[starts[keep]]])
-    order = np.argsort(both, kind="stable")
-    both, counts = both[order], np.concatenate([times, counts[keep]])[order]
-    if not len(both):
-        return both, counts
-    starts = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
-    both, counts = both[starts], np.add.reduceat(counts, starts)
-    top = np.argsort(-counts, kind="stable")[:FREQUENT_LIMIT // 4]
-    return both[top], counts[top]
+class RepeatedShingles:
+    """The most repeated shingles of any number of sets. They are counted whenever ``COUNTED_AT_ONCE`` have come
+    together, so memory depends neither on the number of texts nor on their length."""
+
+    def __init__(self) -> None:
+        self.held, self.filled = np.empty(COUNTED_AT_ONCE, np.uint64), 0
+        self.shingles, self.times = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def add(self, shingles: np.ndarray) -> None:
+        while len(shingles):
+            some = shingles[:len(self.held) - self.filled]
+            self.held[self.filled:self.filled + len(some)] = some
+            self.filled += len(some)
+            shingles = shingles[len(some):]
+            if self.filled == len(self.held):
+                self._count()
+
+    def most(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles and how often each came."""
+        self._count()
+        return self.shingles, self.times
+
+    def _count(self) -> None:
+        """Add what is held to the running counts and keep the largest ones."""
+        found, self.filled = self.held[:self.filled], 0
+        found.sort()
+        again = found[1:][found[1:] == found[:-1]]  # each repeated shingle once less than it came
+        starts = _run_starts(again)
+        both = np.concatenate([self.shingles, again[starts]])
+        counts = np.concatenate([self.times, np.diff(np.append(starts, len(again))) + 1])
+        if not len(both):
+            return
+        order = np.argsort(both, kind="stable")
+        both, counts = both[order], counts[order]
+        starts = _run_starts(both)
+        both, counts = both[starts], np.add.reduceat(counts, starts)
+        top = np.argsort(-counts, kind="stable")[:FREQUENT_LIMIT // 4]
+        self.shingles, self.times = both[top], counts[top]
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
 
 
 def _leading(size: int, threshold: Fraction, frequent: np.ndarray):

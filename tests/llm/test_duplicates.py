@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -11,6 +12,7 @@ from millrace.llm import exact_dedup, ngram_join
 from millrace.llm.exact_dedup import build_fuse_filter, deduplicate, probe_fuse_filter, unique_documents
 from millrace.llm.ids import FILTER_BITS
 from millrace.llm.ngram_join import near_duplicate_components, one_of_each_component
+from millrace.llm.shingles import shingle_set
 
 DOCS = "doc_id long, text string, n_shingles string, component_id string"
 
@@ -77,6 +79,19 @@ def test_a_large_batch_is_shingled_a_few_rows_at_a_time(monkeypatch):
         assert [i for b in found for i in b.column(0).to_pylist()] == list(range(25))
 
 
+def test_repeated_shingles_are_counted_in_little_memory():
+    # Texts of a thousand words in one batch; all share their first 20 words.
+    texts = [" ".join([*(f"s{j}" for j in range(20)), *(f"{i}-{j}" for j in range(980))]).encode() for i in range(5000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000), pa.int64()), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+    tracemalloc.start()
+    *documents, counts = ngram_join._profile(5)(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(b.num_rows for b in documents) == 5000 and peak < 80e6
+    assert sorted(zip(counts["shingle"].to_numpy().view(np.uint64), counts["times"].to_pylist(), strict=True)) == [
+        (s, 5000) for s in shingle_set(" ".join(f"s{j}" for j in range(20)).encode(), 5)]
+
+
 def test_near_duplicates_of_nothing_and_rows_without_ids(spark):
     assert near_duplicate_components(spark.createDataFrame([], DOCS)).count() == 0
     text = "a b c d e f g h"
