@@ -43,7 +43,7 @@ GROUP_SIZE = 48            # members of a group, on average
 SLACK = 0.05               # by which part of a set its lead is longer than needed to share one shingle
 FREQUENT_LIMIT = 100_000   # shingles that the global order puts last; the order never changes the result
 ROWS_AT_ONCE = 1_000       # texts that a task holds with their shingles
-COUNTED_AT_ONCE = 1 << 22  # shingles that a task holds to find repeated ones
+COUNTED_AT_ONCE = 1 << 20  # shingles that a task holds to find repeated ones
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold: Fraction = Fraction(4, 5),

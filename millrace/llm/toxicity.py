@@ -34,14 +34,13 @@ PRIOR_VOTE = 1.0            # the rate of toxic labels votes like so many neighb
 REJECTED = 0.7
 BLOCK = 32                  # examples in a block
 COMMON = 1 / 10             # part of the examples that share a common term, at least
-TOGETHER = 128              # documents scored together
+TOGETHER = 64               # documents scored together
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def word_terms(word: str) -> list[int]:
-    """Hashes of the word itself, marked as whole, and of its beginnings."""
-    return [xxh3_64_intdigest(t.encode("utf-8", "replace")) for t in (word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word)))]
+def _hashes(terms: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, [t.encode("utf-8", "replace") for t in terms]), np.uint64, len(terms))
 
 
 def text_terms(text: str | None, terms: TermsOfWords) -> tuple[np.ndarray, np.ndarray]:
@@ -52,19 +51,21 @@ def text_terms(text: str | None, terms: TermsOfWords) -> tuple[np.ndarray, np.nd
 
 
 class TermsOfWords:
-    """Terms of words, as hashes or, with the sorted hashes of the known terms, as their places there.
+    """Terms of words, which are the word itself, marked as whole, and its beginnings: as hashes or, with the
+    sorted hashes of the known terms, as their places there.
     About ``size`` words are remembered, each as a row of a table."""
 
-    def __init__(self, keys: np.ndarray | None = None, size: int = 300_000) -> None:
+    def __init__(self, keys: np.ndarray | None = None, size: int = 100_000) -> None:
         self.keys, self.rows = keys, {}
         self.table = np.empty((size, 1 + len(BEGINNINGS)), np.uint64 if keys is None else np.int64)
         self.none = np.int64(-1).astype(self.table.dtype)  # fills the rows of short words
 
     def _remember(self, words: list[str]) -> None:
         terms = np.full((len(words), self.table.shape[1]), np.int64(-1).astype(np.uint64))
-        for row, word in zip(terms, words, strict=True):
-            found = word_terms(word)
-            row[:len(found)] = found
+        terms[:, 0] = _hashes([w + "$" for w in words])
+        sizes = np.fromiter(map(len, words), np.intp, len(words))
+        for column, n in enumerate(BEGINNINGS, 1):
+            terms[sizes >= n, column] = _hashes([w[:n] for w in words if len(w) >= n])
         if self.keys is not None:
             at = np.searchsorted(self.keys, terms)
             known = self.keys[np.minimum(at, len(self.keys) - 1)] == terms if len(self.keys) else np.zeros(terms.shape, bool)
@@ -163,19 +164,20 @@ class ToxicityScorer:
             postings = _runs(starts, ends - starts)
             added = np.repeat(weights[rare], ends - starts) * self.weights[postings]
             scores[n] = np.bincount(self.numbers[postings], added, len(common.weights))
-            leading = np.argpartition(scores[n], -NEIGHBOURS)[-NEIGHBOURS:] if scores.shape[1] > NEIGHBOURS else slice(None)
+            leading = np.flatnonzero(scores[n] >= _last_of_best(scores[n]))[:NEIGHBOURS]
             least[n] = (scores[n, leading] + common.weights[leading] @ shared[n]).min(initial=np.inf)
         bounds = scores.reshape(len(vectors), len(common.tops), BLOCK).max(2, initial=0) + shared @ common.tops.T
         reached = bounds >= least * (1 - 1e-5)  # rounding must not hide a neighbour
         for block in np.flatnonzero(reached.any(0)):
-            some, near = slice(block * BLOCK, (block + 1) * BLOCK), np.flatnonzero(reached[:, block])
+            some, near = slice(block * BLOCK, (block + 1) * BLOCK), reached[:, block]
+            if near.all():  # spares a copy of the rows
+                near = slice(None)
             scores[near, some] += shared[near] @ common.weights[some].T
         return [self._best(row) for row in scores]
 
     @staticmethod
     def _best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        last = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
-        near = np.flatnonzero((scores >= last) & (scores > 0))
+        near = np.flatnonzero((scores >= _last_of_best(scores)) & (scores > 0))
         best = near[np.lexsort((near, -scores[near]))][:NEIGHBOURS]
         return best, scores[best]
 
@@ -188,6 +190,11 @@ class ToxicityScorer:
                     for i, c in zip(best[:3], cosines[:3], strict=True)]
 
 
+def _last_of_best(scores: np.ndarray) -> float:
+    """The lowest of the ``NEIGHBOURS`` highest scores."""
+    return np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
+
+
 def _voted(cosines: np.ndarray, worth: np.ndarray, toxic: np.ndarray, prior: float) -> float:
     """The neighbours' and the prior's vote. The prior counts as much as a usual neighbour, so that the
     number of rows that examples stand for does not sharpen the score."""

@@ -92,6 +92,17 @@ def test_repeated_shingles_are_counted_in_little_memory():
         (s, 5000) for s in shingle_set(" ".join(f"s{j}" for j in range(20)).encode(), 5)]
 
 
+def test_counting_repeated_shingles_takes_little_memory():
+    tracemalloc.start()
+    repeated = ngram_join.RepeatedShingles()
+    for first in range(7, 3_000_007, 1000):
+        repeated.add(np.append(np.arange(7), np.arange(first, first + 1000)).astype(np.uint64))
+    shingles, times = repeated.most()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(shingles.tolist(), times.tolist(), strict=True)) == dict.fromkeys(range(7), 3000) and peak < 25e6
+
+
 def test_near_duplicates_of_nothing_and_rows_without_ids(spark):
     assert near_duplicate_components(spark.createDataFrame([], DOCS)).count() == 0
     text = "a b c d e f g h"

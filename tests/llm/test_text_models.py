@@ -106,6 +106,17 @@ def test_common_terms_are_laid_out_without_copies_of_all_postings():
     assert (common.weights == np.float32(0.05)).all() and peak < 1.5 * common.weights.nbytes
 
 
+def test_terms_of_many_different_words_take_bounded_memory():
+    terms = toxicity.TermsOfWords()
+    tracemalloc.start()
+    for first in range(0, 250_000, 1000):
+        words = [f"{n:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for n in range(first, first + 1000)]
+        assert len(terms.of(words)) == sum(1 + sum(len(w) >= n for n in (4, 5, 6)) for w in words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
+
+
 def test_toxicity_without_labels_scores_zero(spark):
     docs = spark.createDataFrame([(1, "a b", None, None)], DOCS)
     scorer = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
